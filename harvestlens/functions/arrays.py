@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 
 
-def to_columns(arrays: Iterable[pa.Array]) -> list[np.ndarray]:
-    """Numeric columns as doubles, with NaN for null."""
-    return [np.asarray(array.to_numpy(zero_copy_only=False), dtype=np.float64) for array in arrays]
+def to_columns(arrays: Iterable[pa.Array]) -> np.ndarray:
+    """Numeric columns as doubles indexed by column and row, with NaN for null."""
+    return np.stack([array.to_numpy(zero_copy_only=False) for array in arrays], dtype=np.float64)
 
 
 def to_matrix(lists: pa.ChunkedArray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The one form in which every classifier is held, whether stored, a forest or boosted."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ LEAF = -1
 # depth 10 have at most 409,400 nodes.
 MAX_NODES = 2_000_000
 
+_SMALL_TREE_NODES = 256
 _SCORES = [f"score_{risk_class}" for risk_class in RISK_CLASSES]
 
 
@@ -41,25 +43,39 @@ class Tree:
     scores: np.ndarray | None = None
     round_no: int = 1
 
-    def leaves(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """The leaf that each row reaches, given one array of values per feature."""
-        number = np.min_scalar_type(len(self.feature)).type
-
-        def below(node: int) -> np.ndarray:
-            if self.feature[node] == LEAF:
-                return number(node)
-            goes_left = (columns[self.feature[node]] <= self.threshold[node]).view(np.uint8)
-            left, right = below(self.left[node]), below(self.right[node])
-            # Choosing by arithmetic on small integers is several times faster than `np.where`.
-            return right ^ ((left ^ right) * goes_left)
-
-        return np.full(len(columns[0]), below(0), dtype=np.intp)
-
-    def add_scores(self, columns: Sequence[np.ndarray], totals: np.ndarray) -> None:
+    def leaves(self, columns: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches, given the values indexed by feature and row."""
+        if len(self.feature) <= _SMALL_TREE_NODES:
+            return np.full(columns.shape[1], self._leaves_by_node(columns, 0), dtype=np.intp)
+        return self._leaves_by_level(columns)
+
+    def _leaves_by_node(self, columns: np.ndarray, node: int) -> np.ndarray:
+        """Put every test to every row. For a small tree, that beats looking up each row's next test."""
+        if self.feature[node] == LEAF:
+            return np.uint8(node)
+        goes_left = (columns[self.feature[node]] <= self.threshold[node]).view(np.uint8)
+        left, right = self._leaves_by_node(columns, self.left[node]), self._leaves_by_node(columns, self.right[node])
+        # Choosing by arithmetic on bytes is several times faster than `np.where`.
+        return right ^ ((left ^ right) * goes_left)
+
+    def _leaves_by_level(self, columns: np.ndarray) -> np.ndarray:
+        """Move all rows down one level at a time. A leaf is its own child, so rows that have arrived stay."""
+        size = columns.shape[1]
+        starts, thresholds = np.maximum(self.feature, 0) * size, np.array(self.threshold)
+        children = np.column_stack([self.right, self.left])
+        rows, reached = np.arange(size), np.zeros(size, np.intp)
+        while True:
+            values = columns.take(starts.take(reached, mode="clip") + rows, mode="clip")
+            below = children.take(2 * reached + (values <= thresholds.take(reached, mode="clip")), mode="clip")
+            if np.array_equal(below, reached):
+                return reached
+            reached = below
+
+    def add_scores(self, columns: np.ndarray, totals: np.ndarray) -> None:
         """Add the scores of each row's leaf to `totals`, which is indexed by class and row."""
         reached = self.leaves(columns)
         for risk_class in np.flatnonzero(self.scores.any(axis=0)):
-            totals[risk_class] += self.scores[:, risk_class].take(reached)
+            totals[risk_class] += self.scores[:, risk_class].take(reached, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -70,7 +86,7 @@ class Ensemble:
     features: tuple[str, ...]
     trees: tuple[Tree, ...]
 
-    def totals(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+    def totals(self, columns: np.ndarray) -> np.ndarray:
         """The summed leaf scores, indexed by class and row."""
         totals = np.zeros((len(RISK_CLASSES), len(columns[0])))
         for tree in self.trees:
@@ -79,10 +95,8 @@ class Ensemble:
 
     def base_values(self) -> np.ndarray:
         """Each class's mean total over the training rows."""
-        means = np.zeros(len(RISK_CLASSES))
-        for tree in self.trees:
-            means += (tree.cover * np.equal(tree.feature, LEAF)) @ tree.scores / tree.cover[0]
-        return means
+        parts = [tree.scores.T * tree.cover / tree.cover[0] * np.equal(tree.feature, LEAF) for tree in self.trees]
+        return np.array([math.fsum(of_class) for of_class in np.hstack(parts)])
 
     def to_nodes(self, spark: SparkSession) -> DataFrame:
         """The model as a node table, which `load_models` reads."""
@@ -125,7 +139,9 @@ def load_models(
     table = table.sort_values(["round_no", "tree_id", "is_root", "node_id"], ascending=[True, True, False, True])
     place_in_tree = table.groupby(["model_name", "tree_id"]).cumcount().set_axis(table.node_id)
     table = table.assign(
-        feature=table.feature.map(numbers), left=table.left_id.map(place_in_tree), right=table.right_id.map(place_in_tree)
+        feature=table.feature.map(numbers),
+        left=table.left_id.map(place_in_tree),
+        right=table.right_id.map(place_in_tree),
     )
     return [Ensemble(name, tuple(features), _trees(table[table.model_name == name])) for name in names]
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
@@ -54,6 +54,11 @@ def class_totals(rows: DataFrame, models: Sequence[Ensemble], keep: Sequence[str
     )
 
 
+def class_chance(risk_class: int) -> Column:
+    """The probability that a boosted model's `class_totals` give a class."""
+    return F.expr(f"1 / ({' + '.join(f'exp(total_{other} - total_{risk_class})' for other in RISK_CLASSES)})")
+
+
 def model_inputs(rows: DataFrame, *models: Ensemble) -> list[str]:
     """The feature columns that the models share, after checking that `rows` has them all."""
     if len({model.features for model in models}) != 1:

@@ -1,0 +1,19 @@
+"""The crops and years of a panel, as short lists whose size is checked."""
+
+from pyspark.sql import DataFrame, Row
+
+# A panel grows by regions and records, not by crops or years. More of those mean a misread column.
+MAX_DOMAIN = 50_000
+
+
+def small_domain(rows: DataFrame, column: str) -> list:
+    """The sorted distinct values of a column with few of them."""
+    return [value for (value,) in small_rows(rows.select(column).dropna().distinct(), column)]
+
+
+def small_rows(rows: DataFrame, key: str) -> list[Row]:
+    """A table with one row per crop or year, sorted by that `key`."""
+    fetched = rows.orderBy(key).limit(MAX_DOMAIN + 1).collect()
+    if len(fetched) > MAX_DOMAIN:
+        raise ValueError(f"{key} has more than {MAX_DOMAIN} distinct values")
+    return fetched

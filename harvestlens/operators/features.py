@@ -15,7 +15,7 @@ from harvestlens.functions.risk import ANOMALY_CUTS, COMPOSITE_WEIGHTS, LINEAR_W
 from harvestlens.functions.years import POLICY_FROM, RECENT_FROM, decade, era_flag
 from harvestlens.operators.lookups import Lookup, group_lookup
 from harvestlens.operators.regional_panel import RegionalPanel, previous, rolling_mean, rolling_std
-from harvestlens.schema import MEASURES
+from harvestlens.schema import MEASURES, SERIES_KEY
 
 # How far anomaly and growth may swing, in either direction, within the warning score.
 ANOMALY_LIMIT = 3.0
@@ -99,8 +99,14 @@ def with_series_baseline(panel: RegionalPanel) -> RegionalPanel:
     return panel.with_aggregates("crop_type", region_crop_avg_yield=F.avg("yield_kgha"))
 
 
-def crop_baselines(rows: DataFrame) -> Lookup:
-    return group_lookup(rows, ["crop_type"], crop_avg_yield=F.avg("yield_kgha"))
+def series_totals(rows: DataFrame) -> DataFrame:
+    """One row per series: small, yet enough for the name codes and the crop baselines."""
+    return rows.groupBy(*SERIES_KEY).agg(F.expr("sum(yield_kgha) AS yield_sum"), F.expr("count(yield_kgha) AS yields"))
+
+
+def crop_baselines(totals: DataFrame) -> Lookup:
+    """Each crop's mean yield, from the `series_totals`."""
+    return group_lookup(totals, ["crop_type"], crop_avg_yield=ratio("sum(yield_sum)", "sum(yields)"))
 
 
 def with_crop_baseline(rows: DataFrame, baselines: Lookup) -> DataFrame:

@@ -6,13 +6,15 @@ expanded by, so no table is joined to every row of another.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestlens.operators.domains import small_domain
 from harvestlens.operators.encoding import NameCodes
-from harvestlens.operators.nearest_year import first_records, small_domain, year_spans
-from harvestlens.schema import AMOUNTS, MODEL_FEATURES, PANEL_KEY, SERIES_KEY
-from harvestlens.workspace import concurrently
+from harvestlens.operators.lookups import HeavyKeys
+from harvestlens.operators.ordering import first_per_key
+from harvestlens.schema import MODEL_FEATURES, PANEL_KEY, RECORD_ID, SERIES_KEY
+from harvestlens.workspace import concurrently, task_count
 
 
 def grid_coverage(rows: DataFrame) -> DataFrame:
@@ -31,14 +33,17 @@ def grid_coverage(rows: DataFrame) -> DataFrame:
         .withColumn("crop_type", F.explode(F.lit(crops).cast("array<string>")))
         .selectExpr(*SERIES_KEY, "by_crop[crop_type] AS by_year")
         .withColumn("crop_year", F.explode(_year_list(years)))
-        .selectExpr(*PANEL_KEY, "coalesce(by_year[crop_year], 0) AS record_count", "by_year IS NOT NULL AS pair_observed")
+        .selectExpr(
+            *PANEL_KEY, "coalesce(by_year[crop_year], 0) AS record_count", "by_year IS NOT NULL AS pair_observed"
+        )
     )
 
 
 def with_every_crop(rows: DataFrame, codes: NameCodes, except_codes: str = "array()") -> DataFrame:
     """Repeat each row for every known crop, but for those in the array expression `except_codes`."""
     crop_codes = f"array_except(sequence(0, {max(codes.crops.row_count - 1, 0)}), {except_codes})"
-    return codes.crops.keyed_by("crop_code").attach(rows.selectExpr("*", f"explode({crop_codes}) AS crop_code"), "inner")
+    repeated = rows.selectExpr("*", f"explode({crop_codes}) AS crop_code")
+    return codes.crops.keyed_by("crop_code").attach(repeated, "inner")
 
 
 def grid_inputs(history: DataFrame, codes: NameCodes, years: Sequence[int]) -> DataFrame:
@@ -47,18 +52,47 @@ def grid_inputs(history: DataFrame, codes: NameCodes, years: Sequence[int]) -> D
     As for a scenario request, the amounts come from the closest year of the series or, for a crop that
     the region never grew, from the closest year of the region.
     """
-    records = first_records(history, ["region_code", "crop_code", *AMOUNTS])
-    grown = history.groupBy("region_name").agg(F.expr("collect_set(crop_code) AS grown"))
-    never_grown = with_every_crop(grown, codes, except_codes="grown").drop("grown")
-    borrowed = year_spans(records, ["region_name"]).drop("crop_type", "crop_code").join(never_grown, "region_name")
+    records = _by_region(history.selectExpr("record_id", *SERIES_KEY, *MODEL_FEATURES))
+    grown = F.collect_set("crop_code").over(Window.partitionBy("region_name"))
+    regional = _year_spans(records, ["region_name"], grown=grown).drop("crop_type", "crop_code")
     served = F.filter(_year_list(years), lambda year: year.between(F.col("from_year"), F.col("to_year")))
     return (
-        year_spans(records, SERIES_KEY)
-        .unionByName(borrowed)
+        _year_spans(records, SERIES_KEY)
+        .unionByName(with_every_crop(regional, codes, except_codes="grown").drop("grown"))
         .withColumn("crop_year", F.explode(served))
         .selectExpr(*SERIES_KEY, *MODEL_FEATURES)
     )
 
 
+def _by_region(history: DataFrame) -> DataFrame:
+    """Shuffle by region. An oversized region is first cut down to its first record per crop and year."""
+    heavy = HeavyKeys.find(history, ["region_name"])
+    if heavy:
+        firsts = first_per_key(history.where(heavy.matches()), PANEL_KEY, RECORD_ID)
+        history = history.where(~heavy.matches()).union(firsts)
+    return history.repartition(task_count(history.sparkSession, heavy.row_count - heavy.heavy_rows), "region_name")
+
+
+def _year_spans(records: DataFrame, keys: Sequence[str], **over_all_records: Column) -> DataFrame:
+    """The first record of each key and year, with the span `from_year` to `to_year` that it is closest to.
+
+    Halfway between two years, the earlier wins.
+    """
+    tie_breaks = [column for column in (*SERIES_KEY, *RECORD_ID) if column not in keys]
+    by_year = Window.partitionBy(*keys).orderBy("crop_year", *tie_breaks)
+    return (
+        records.withColumn("_before", F.lag("crop_year").over(by_year))
+        .withColumns(over_all_records)
+        .where("_before IS DISTINCT FROM crop_year")
+        .withColumn("_after", F.lead("crop_year").over(by_year))
+        .selectExpr(
+            "*",
+            f"coalesce(shiftright(bigint(_before) + crop_year, 1) + 1, {-(2**31)}) AS from_year",
+            f"coalesce(shiftright(bigint(_after) + crop_year, 1), {2**31}) AS to_year",
+        )
+        .drop("_before", "_after")
+    )
+
+
 def _year_list(years: Sequence[int]) -> Column:
     return F.lit(list(years)).cast("array<int>")

@@ -13,38 +13,46 @@ from harvestlens.functions.numeric import quoted
 from harvestlens.session import max_broadcast_bytes, max_group_rows, shuffle_partitions
 from harvestlens.workspace import materialize
 
+# Only the largest keys are listed. Any other holds less than a ten-thousandth of the rows, and is
+# processed in full like a light one.
+MAX_HEAVY_KEYS = 10_000
+
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The keys with too many rows for one task, known by their hashes.
+    """The keys with too many rows for one task, known by their hashes, and the number of all rows.
 
     A light key that shares a hash with a heavy one is merely treated as heavy too.
     """
 
     keys: Sequence[str]
     rows_by_hash: dict[int, int]
+    row_count: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HeavyKeys":
-        """Count the keys and keep the largest, four for each shuffle partition.
-
-        That bounds the list, and any key beyond it fills less than a quarter of a mean partition.
-        """
-        spark = rows.sparkSession
-        largest = (
-            rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
+        counts = dict(
+            rows.select(F.xxhash64(*keys).alias("key_hash"))
+            .rollup("key_hash")
             .count()
-            .where(f"count > {max_group_rows(spark)}")
+            .where(f"key_hash IS NULL OR count > {max_group_rows(rows.sparkSession)}")
             .orderBy(F.desc("count"), "key_hash")
-            .limit(4 * shuffle_partitions(spark))
+            .limit(MAX_HEAVY_KEYS + 1)
+            .collect()
         )
-        return cls(keys, dict(largest.collect()))
+        row_count = counts.pop(None, 0)
+        return cls(keys, counts, row_count)
 
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)
 
+    @property
+    def heavy_rows(self) -> int:
+        return sum(self.rows_by_hash.values())
+
     def matches(self) -> Column:
-        return F.xxhash64(*self.keys).isin(sorted(self.rows_by_hash))
+        hashes = ", ".join(f"{key_hash}L" for key_hash in sorted(self.rows_by_hash))
+        return F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({hashes})" if hashes else "false")
 
 
 class Lookup:
@@ -78,10 +86,8 @@ class Lookup:
 
     def _attach_salted(self, rows: DataFrame, heavy: HeavyKeys, how: str) -> DataFrame:
         """Deal the rows of heavy keys over many tasks, each with a copy of their table row."""
-        spark = rows.sparkSession
-        needed = math.ceil(max(heavy.rows_by_hash.values()) / max_group_rows(spark))
-        salts = 4 * min(needed, shuffle_partitions(spark))
-        copies = F.when(heavy.matches(), salts).otherwise(1)
+        salts = math.ceil(4 * max(heavy.rows_by_hash.values()) / max_group_rows(rows.sparkSession))
+        copies = F.when(heavy.matches(), min(salts, 4 * shuffle_partitions(rows.sparkSession))).otherwise(1)
         # A task that is run again must deal its rows alike, and sums of doubles can differ by a bit.
         stable = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)]
         dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*self.keys, *stable), copies))

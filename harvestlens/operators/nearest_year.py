@@ -1,93 +1,71 @@
-"""An as-of join on the crop year that looks both ways and falls back from narrow keys to wide ones.
+"""An as-of join on the crop year that looks both ways and falls back from a series to its region.
 
-History is first reduced to one record per key and year, so repeated keys cost nothing later. Each
-remaining record is given the span of years for which it is the closest, and a question is matched by
-an ordinary join to the one span that holds its year.
+The search runs on calendars, which list the years that each series has. They are far smaller than the
+history and do not grow with repeated keys. Only the records that were chosen are then fetched.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestlens.operators.domains import small_rows
 from harvestlens.operators.lookups import Lookup
 from harvestlens.operators.ordering import first_per_key
 from harvestlens.schema import PANEL_KEY, SERIES_KEY
+from harvestlens.session import shuffle_partitions
 
-# Where a question looks for its record, in order of preference.
-REGIONAL_TIERS = {"series": SERIES_KEY, "region": ("region_name",)}
-ALL_TIERS = {**REGIONAL_TIERS, "panel": ()}
+SOURCE_KEY = ("source_region", "source_crop", "source_year")
 
-# Crops and years do not grow with the panel. Far more of them than this mean a misread column.
-MAX_DOMAIN = 50_000
+_CALENDARS = "array<struct<region_name string, crop_type string, years array<int>>>"
+# Each candidate series offers its closest year. Structs compare field by field, which settles the ties.
+_OFFERS = """
+    transform(_candidates, series -> struct(
+        aggregate(series.years, series.years[0], (best, year) ->
+            IF(abs(bigint(year) - crop_year) < abs(bigint(best) - crop_year), year, best)) AS source_year,
+        series.region_name AS source_region,
+        series.crop_type AS source_crop))"""
+_BEST_OFFER = f"""
+    array_min(transform({_OFFERS}, offer -> struct(abs(bigint(offer.source_year) - crop_year), offer))).offer"""
 
 
-def small_domain(rows: DataFrame, column: str) -> list:
-    """The sorted distinct values of a column with few of them, such as the crops or the years."""
-    values = rows.select(column).dropna().distinct().orderBy(column).limit(MAX_DOMAIN + 1).collect()
-    if len(values) > MAX_DOMAIN:
-        raise ValueError(f"{column} has more than {MAX_DOMAIN} distinct values")
-    return [value for (value,) in values]
-
-
-def first_records(history: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The lowest `record_id` of each region, crop and year, with that record's `columns`."""
-    return history.groupBy(*PANEL_KEY).agg(
-        F.expr("min(record_id) AS record_id"), *(F.expr(f"min_by({name}, record_id) AS {name}") for name in columns)
-    )
+def match_nearest_year(
+    questions: DataFrame, history: DataFrame, columns: Sequence[str] = (), anywhere: bool = False
+) -> DataFrame:
+    """Match distinct region, crop and year questions to the record with the closest year.
 
+    The `tier` that is searched is the question's series, else its region, else, with `anywhere`, the
+    whole panel. Ties go to the earlier year, then the first region, crop and record. Adds the record's
+    `source_record_id`, `source_region`, `source_crop`, `source_year` and `columns`. A question without a
+    match gets no row.
+    """
+    located = Lookup(_locate(questions.where("crop_year IS NOT NULL"), history, anywhere), SOURCE_KEY)
+    records = history.select("record_id", *PANEL_KEY, *columns).toDF("source_record_id", *SOURCE_KEY, *columns)
+    chosen = first_per_key(located.attach(records, "left_semi"), SOURCE_KEY, ["source_record_id"])
+    return located.table.join(chosen, list(SOURCE_KEY))
 
-def year_spans(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and year, one of the `first_records`, as the source for `from_year` to `to_year`.
 
-    Halfway between two years, the earlier wins. Within a year, the first region and crop win.
-    """
-    if tie_breaks := [column for column in SERIES_KEY if column not in keys]:
-        records = first_per_key(records, [*keys, "crop_year"], tie_breaks)
-    years = Window.partitionBy(*keys).orderBy("crop_year")
+def _locate(questions: DataFrame, history: DataFrame, anywhere: bool) -> DataFrame:
+    """Add the tier and the region, crop and year at which each question's record is to be found."""
+    series = history.groupBy(*SERIES_KEY).agg(F.expr("sort_array(collect_set(crop_year)) AS years"))
+    regions = series.groupBy("region_name").agg(F.collect_list(F.struct(*series.columns)).alias("_region"))
+    last_resort = _first_series_of_each_year(series) if anywhere else F.lit(None)
     return (
-        records.withColumns({"_before": F.lag("crop_year").over(years), "_after": F.lead("crop_year").over(years)})
+        questions.repartition(shuffle_partitions(questions.sparkSession), "region_name")
+        .join(regions, "region_name", "left")
+        .withColumn("_own", F.expr("filter(_region, series -> series.crop_type = crop_type)"))
+        .withColumn("_panel", last_resort.cast(_CALENDARS))
         .selectExpr(
-            "*",
-            f"coalesce(shiftright(bigint(_before) + crop_year, 1) + 1, {-(2**31)}) AS from_year",
-            f"coalesce(shiftright(bigint(_after) + crop_year, 1), {2**31}) AS to_year",
+            *questions.columns,
+            "CASE WHEN _region IS NULL THEN 'panel' WHEN size(_own) = 0 THEN 'region' ELSE 'series' END AS tier",
+            "IF(size(_own) > 0, _own, coalesce(_region, _panel)) AS _candidates",
         )
-        .drop("_before", "_after")
+        .selectExpr(*questions.columns, "tier", f"inline_outer(array({_BEST_OFFER}))")
+        .where("source_year IS NOT NULL")
     )
 
 
-def match_nearest_year(
-    questions: DataFrame,
-    history: DataFrame,
-    columns: Sequence[str] = (),
-    tiers: Mapping[str, Sequence[str]] = REGIONAL_TIERS,
-) -> DataFrame:
-    """Match distinct region, crop and year questions to the closest record of the first tier with any.
-
-    Adds the `tier`, the record's `source_record_id`, `source_region`, `source_crop` and `source_year`,
-    and its `columns`. A question that no tier can answer gets no row.
-    """
-    records = first_records(history, columns)
-    source = dict(zip(("record_id", *PANEL_KEY), ("source_record_id", "source_region", "source_crop", "source_year")))
-
-    def matches(tier_no: int, tier: str) -> DataFrame:
-        if tiers[tier]:
-            same_keys = " AND ".join(f"{key} = {source[key]}" for key in tiers[tier])
-            spans = year_spans(records, tiers[tier]).withColumnsRenamed(source)
-            matched = questions.join(spans, F.expr(f"{same_keys} AND crop_year BETWEEN from_year AND to_year"))
-        else:
-            matched = _match_any_record(questions, first_per_key(records, ["crop_year"], SERIES_KEY).withColumnsRenamed(source))
-        return matched.selectExpr(*questions.columns, f"{tier_no} AS _tier_no", f"'{tier}' AS tier", *source.values(), *columns)
-
-    candidates = reduce(DataFrame.union, (matches(tier_no, tier) for tier_no, tier in enumerate(tiers)))
-    return first_per_key(candidates, PANEL_KEY, ["_tier_no"]).drop("_tier_no")
-
-
-def _match_any_record(questions: DataFrame, yearly_sources: DataFrame) -> DataFrame:
-    """With no key to join on, work out the closest year first and join on that."""
-    sources = Lookup(yearly_sources, ["source_year"])
-    years = F.lit(small_domain(sources.table, "source_year")).cast("array<int>")
-    by_distance = F.transform(years, lambda year: F.struct(F.abs(year - F.col("crop_year").cast("long")), year.alias("year")))
-    dated = questions.where("crop_year IS NOT NULL").withColumn("source_year", F.array_min(by_distance)["year"])
-    return sources.attach(dated, "inner")
+def _first_series_of_each_year(series: DataFrame) -> Column:
+    """All that a search of the whole panel needs: per year, the calendar entry that wins its ties."""
+    firsts = series.withColumn("year", F.explode("years")).groupBy("year").agg(F.min(F.struct(*SERIES_KEY)))
+    return F.array(*(F.struct(*map(F.lit, (*names, [year]))) for year, names in small_rows(firsts, "year")))

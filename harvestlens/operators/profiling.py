@@ -28,7 +28,7 @@ def overview(panel: DataFrame) -> DataFrame:
         .selectExpr(
             "coalesce(sum(count) FILTER (WHERE dimension = 'year'), 0) AS record_count",
             f"{len(panel.columns)} AS column_count",
-            *(f"count(choice) FILTER (WHERE dimension = '{name}') AS {name}_count" for name in ("region", "crop", "year")),
+            *(f"count(choice) FILTER (WHERE dimension = '{of}') AS {of}_count" for of in ("region", "crop", "year")),
         )
     )
 
@@ -65,7 +65,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
         ]
 
     lines = rows.agg(_lines({name: counts(name, data_type) for name, data_type in rows.dtypes}))
-    return lines.selectExpr("inline(lines)", "aggregate(lines, 0L, (total, line) -> total + line.missing_count) AS total_missing")
+    return lines.selectExpr(
+        "inline(lines)", "aggregate(lines, 0L, (total, line) -> total + line.missing_count) AS total_missing"
+    )
 
 
 def describe(rows: DataFrame, columns: Sequence[str], quartiles: bool = True) -> DataFrame:

@@ -43,7 +43,8 @@ def key_violations(panel: DataFrame) -> DataFrame:
         .where("record_id <> first_record_id")
         .selectExpr("record_id", f"IF({same}, 'copy', 'conflict') AS problem", "first_record_id", "key_rows")
     )
-    return repeats.unionByName(unkeyed_rows(panel).selectExpr("record_id", "'null_key' AS problem"), allowMissingColumns=True)
+    unkeyed = unkeyed_rows(panel).selectExpr("record_id", "'null_key' AS problem")
+    return repeats.unionByName(unkeyed, allowMissingColumns=True)
 
 
 def defect_counts(panel: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from harvestlens.operators.lookups import HeavyKeys, attach, group_lookup
 from harvestlens.operators.ordering import with_position
 from harvestlens.schema import RECORD_ID, SERIES_KEY
 from harvestlens.session import max_group_rows
+from harvestlens.workspace import task_count
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,15 @@ class RegionalPanel:
 
     ordinary: DataFrame
     oversized: DataFrame | None
+    oversized_rows: int
     row_id: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, row_id: Sequence[str] = RECORD_ID) -> "RegionalPanel":
         heavy = HeavyKeys.find(rows, ["region_name"])
-        if not heavy:
-            return cls(rows.repartition("region_name"), None, row_id)
-        return cls(rows.where(~heavy.matches()).repartition("region_name"), rows.where(heavy.matches()), row_id)
+        tasks = task_count(rows.sparkSession, heavy.row_count - heavy.heavy_rows)
+        ordinary = rows.where(~heavy.matches()).repartition(tasks, "region_name")
+        return cls(ordinary, rows.where(heavy.matches()) if heavy else None, heavy.heavy_rows, row_id)
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
@@ -92,9 +94,10 @@ class RegionalPanel:
         """Add trailing values, and counts of the series' rows so far that meet a SQL condition."""
         order = ["crop_year", *self.row_id]
         counts = running_counts or {}
+        tasks = task_count(self.ordinary.sparkSession, self.oversized_rows)
         return self._routed(
             lambda rows: _along(rows, Window.partitionBy(*SERIES_KEY).orderBy(*order), trailing, counts),
-            lambda rows: _along_blocks(rows, order, trailing, counts),
+            lambda rows: _along_blocks(rows, order, trailing, counts, tasks),
         )
 
     def _routed(
@@ -118,16 +121,17 @@ def _along(
 
 
 def _along_blocks(
-    rows: DataFrame, order: Sequence[str], trailing: Mapping[str, Trailing], counts: Mapping[str, str]
+    rows: DataFrame, order: Sequence[str], trailing: Mapping[str, Trailing], counts: Mapping[str, str], tasks: int
 ) -> DataFrame:
     """Cut the series into blocks, each led by copies of the rows that its first rows look back on."""
-    block_rows = max(1, max_group_rows(rows.sparkSession) // 4)
+    block_rows = max(1, max_group_rows(rows.sparkSession) // 16)
     lookback = max((value.lookback for value in trailing.values()), default=0)
     placed = with_position(rows, [*SERIES_KEY, *order], "_position").withColumn(
         "_home", F.expr(f"_position DIV {block_rows}")
     )
+    needed_in = F.expr(f"explode(sequence(_home, (_position + {lookback}) DIV {block_rows}))")
     result = _along(
-        placed.withColumn("_block", F.expr(f"explode(sequence(_home, (_position + {lookback}) DIV {block_rows}))")),
+        placed.withColumn("_block", needed_in).repartition(tasks, "_block"),
         Window.partitionBy("_block", *SERIES_KEY).orderBy("_position"),
         trailing,
         {name: f"_block = _home AND ({condition})" for name, condition in counts.items()},

@@ -90,7 +90,8 @@ def alert_baselines(panel: DataFrame) -> Lookup:
 def new_reports(revisions: DataFrame) -> DataFrame:
     """The fully keyed revisions that report a harvest, with unreported output read as zero."""
     require_layout(revisions, REVISIONS, "the revisions")
-    return cleaning.zero_missing_output(cleaning.keyed_rows(revisions.where("NOT withdrawn"), ["revision_id", "record_id"]))
+    keyed = cleaning.keyed_rows(revisions.where("NOT withdrawn"), row_id=["revision_id", "record_id"])
+    return cleaning.zero_missing_output(keyed)
 
 
 def shortfalls(reports: DataFrame, baselines: Lookup) -> DataFrame:

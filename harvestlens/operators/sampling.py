@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from harvestlens.functions.draws import SEED, uniform
 from harvestlens.operators.ordering import with_position
 from harvestlens.schema import RISK_CLASSES
+from harvestlens.workspace import task_count
 
 IS_LABELED = f"coalesce(risk_label IN {RISK_CLASSES}, false)"
 TEST_SHARE = 0.2
@@ -64,6 +65,12 @@ def stratified_split(
     )
 
 
+def held_out(split: DataFrame, key: str = "sample_id") -> DataFrame:
+    """The test rows of a split, dealt evenly over tasks. The split itself leaves them bunched."""
+    test = split.where("subset = 'test'")
+    return test.repartition(task_count(split.sparkSession, test.count()), key)
+
+
 def with_class_weights(labeled: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """Add `class_rows` and the `class_weight` under which all classes in `sizes` count equally."""
     weight = F.expr(f"{sum(sizes.values())}L / ({len(sizes)} * class_rows)")

@@ -72,19 +72,17 @@ def build_extended_features(
         needed = {*rows.columns, *EXTENDED_FEATURES}
         return features.with_warning_score(materialize(regional.drop(*set(regional.columns) - needed)))
 
-    scored, codes, crop_baselines, production, start_year = concurrently(
+    scored, (codes, crop_baselines), production = concurrently(
         panel.sparkSession,
         regional_features,
-        lambda: NameCodes.fit(rows),
-        lambda: features.crop_baselines(rows),
+        lambda: _codes_and_crop_baselines(rows),
         lambda: features.national_production(rows),
-        lambda: features.first_year(rows),
     )
     labeled = (
         codes.encode(scored if keep_zero_rows else cleaning.keep_productive(scored))
         .transform(features.with_crop_baseline, crop_baselines)
         .transform(features.with_national_share, production)
-        .transform(features.with_time_features, start_year)
+        .transform(features.with_time_features, features.first_year(production.table))
         .transform(features.with_risk_label)
     )
     return labeled.selectExpr(*row_id, *SERIES_KEY, *EXTENDED_FEATURES, "risk_label"), codes
@@ -122,11 +120,8 @@ def build_history(panel: DataFrame, keep_zero_rows: bool = False) -> History:
         )
         return cleaning.impute_median(materialize(regional), _MEDIAN_FILLED)
 
-    filled, codes, crop_baselines = concurrently(
-        spark,
-        regional_features,
-        lambda: NameCodes.fit(clean(keyed)),
-        lambda: features.crop_baselines(clean(keyed)),
+    filled, (codes, crop_baselines) = concurrently(
+        spark, regional_features, lambda: _codes_and_crop_baselines(clean(keyed))
     )
     labeled = (
         codes.encode(filled)
@@ -148,16 +143,15 @@ def build_enriched_panel(panel: DataFrame, start_year: int = FIRST_YEAR) -> Data
         yearly = features.yearly_yield_trend(rows, key)
         return Lookup(yearly.selectExpr(key, "crop_year", f"growth_rate AS {name}"), [key, "crop_year"])
 
-    regional, codes, *lookups = concurrently(
+    regional, (codes, crop_baselines), *trends = concurrently(
         panel.sparkSession,
         regional_features,
-        lambda: NameCodes.fit(rows),
+        lambda: _codes_and_crop_baselines(rows),
         lambda: trend("region_name", "region_growth_rate"),
         lambda: trend("crop_type", "crop_trend"),
-        lambda: features.crop_baselines(rows),
     )
     enriched = features.with_time_features(codes.encode(regional), start_year)
-    for lookup in lookups:
+    for lookup in (crop_baselines, *trends):
         enriched = lookup.attach(enriched)
     return enriched.selectExpr(
         "record_id",
@@ -175,3 +169,9 @@ def build_enriched_panel(panel: DataFrame, start_year: int = FIRST_YEAR) -> Data
         "area_was_missing",
         "area_ha AS area_filled",
     )
+
+
+def _codes_and_crop_baselines(rows: DataFrame) -> tuple[NameCodes, Lookup]:
+    """Both from one scan of the panel."""
+    totals = materialize(features.series_totals(rows))
+    return concurrently(rows.sparkSession, lambda: NameCodes.fit(totals), lambda: features.crop_baselines(totals))

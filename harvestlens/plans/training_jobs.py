@@ -15,7 +15,7 @@ from harvestlens.operators.balancing import oversample
 from harvestlens.operators.cleaning import fill_missing, unkeyed_rows
 from harvestlens.operators.encoding import NameCodes
 from harvestlens.operators.quantiles import medians
-from harvestlens.operators.sampling import IS_LABELED, class_sizes, per_class, stratified_split
+from harvestlens.operators.sampling import IS_LABELED, class_sizes, held_out, per_class, stratified_split
 from harvestlens.plans.feature_sets import History, build_history
 from harvestlens.plans.report_jobs import publish_risk_map
 from harvestlens.schema import AMOUNTS, FEATURE_MATRIX, HISTORY, MODEL_FEATURES, NAME_CODES, require_layout
@@ -65,8 +65,8 @@ def train_and_publish(
     # An amount is only still missing if its whole column is, and no tree splits on a constant.
     samples = fill_missing(history.rows, dict.fromkeys(AMOUNTS, 0)).withColumnRenamed("record_id", "sample_id")
     split = stratified_split(samples.selectExpr(*FEATURE_MATRIX.names))
-    train, test = (split.where(f"subset = '{name}'").selectExpr(*FEATURE_MATRIX.names) for name in ("train", "test"))
-    balanced = materialize(oversample(train, approximate=True).selectExpr("risk_label", *MODEL_FEATURES))
+    train, test = split.where("subset = 'train'"), held_out(split).selectExpr(*FEATURE_MATRIX.names)
+    balanced = materialize(oversample(train, approximate=True).selectExpr("risk_label", "row_no", *MODEL_FEATURES))
     forest, boosted = concurrently(
         spark,
         lambda: fit_forest(balanced, settings=forest_settings),
@@ -75,11 +75,12 @@ def train_and_publish(
 
     def report_scores() -> DataFrame:
         confusion = publish_csv(confusion_matrix(test, [forest, boosted]), f"{output_dir}/reports/confusion_matrices")
-        scores = class_scores(confusion).withColumn("train_rows", per_class(class_sizes(balanced), "risk_class"))
-        leading = ["model_name", "risk_class", "train_rows"]
-        return publish_csv(scores.select(*leading, *scores.drop(*leading).columns), f"{output_dir}/reports/class_scores")
+        scores, key = class_scores(confusion), ["model_name", "risk_class"]
+        train_rows = per_class(class_sizes(balanced), "risk_class").alias("train_rows")
+        report = scores.select(*key, train_rows, *scores.drop(*key).columns)
+        return publish_csv(report, f"{output_dir}/reports/class_scores")
 
-    _mark_published(spark, output_dir, False)
+    mark_published(spark, output_dir, False)
     scores, *_ = concurrently(
         spark,
         report_scores,
@@ -92,11 +93,11 @@ def train_and_publish(
         lambda: publish_risk_map(history, boosted, output_dir),
         lambda: write_table(unkeyed_rows(panel), f"{output_dir}/quarantine/rows"),
     )
-    _mark_published(spark, output_dir, True)
+    mark_published(spark, output_dir, True)
     return scores
 
 
-def _mark_published(spark: SparkSession, output_dir: str, complete: bool) -> None:
+def mark_published(spark: SparkSession, output_dir: str, complete: bool) -> None:
     """Keeps serving from mixing the files of two runs when the second one stops halfway."""
     write_table(spark.sql(f"SELECT {complete} AS complete"), f"{output_dir}/status")
 

@@ -40,10 +40,15 @@ def yield_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     regional, crops = concurrently(
         spark,
         lambda: RegionalPanel.of(rows).transform(features.with_series_baseline).transform(features.with_anomaly),
-        lambda: features.crop_baselines(rows),
+        lambda: features.crop_baselines(features.series_totals(rows)),
     )
     return features.with_crop_baseline(regional.rows(), crops).select(
-        "record_id", "regional_avg_yield", "crop_avg_yield", "region_crop_avg_yield", "yield_deviation_from_crop", "yield_ratio"
+        "record_id",
+        "regional_avg_yield",
+        "crop_avg_yield",
+        "region_crop_avg_yield",
+        "yield_deviation_from_crop",
+        "yield_ratio",
     )
 
 
@@ -65,7 +70,12 @@ def rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' trailing means, its volatility, and its productive years so far."""
     trends = _by_region(spark, data_dir).transform(features.with_series_trends)
     return trends.rows().select(
-        "record_id", "rolling_yield_3yr", "rolling_yield_5yr", "yield_stability", "rolling_production_3yr", "productive_years"
+        "record_id",
+        "rolling_yield_3yr",
+        "rolling_yield_5yr",
+        "yield_stability",
+        "rolling_production_3yr",
+        "productive_years",
     )
 
 
@@ -77,7 +87,9 @@ def efficiency_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(features.with_anomaly)
         .transform(features.with_efficiency)
         .rows()
-        .select("record_id", "area_efficiency", "production_area_ratio", "regional_efficiency_avg", "relative_efficiency")
+        .select(
+            "record_id", "area_efficiency", "production_area_ratio", "regional_efficiency_avg", "relative_efficiency"
+        )
     )
 
 
@@ -88,7 +100,11 @@ def production_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: features.with_regional_share(RegionalPanel.of(rows)), lambda: features.national_production(rows)
     )
     return features.with_national_share(regional.rows(), national).select(
-        "record_id", "national_production_year", "region_year_production", "region_production_share", "crop_share_in_region"
+        "record_id",
+        "national_production_year",
+        "region_year_production",
+        "region_production_share",
+        "crop_share_in_region",
     )
 
 
@@ -113,7 +129,9 @@ def group_yield_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-over-year change of mean yield, for every region and every crop."""
     rows = reported_rows(harvests(spark, data_dir))
     regions, crops = (
-        features.yearly_yield_trend(rows, key).withColumnRenamed(key, "category_name").select(F.lit(name).alias("dimension"), "*")
+        features.yearly_yield_trend(rows, key)
+        .withColumnRenamed(key, "category_name")
+        .select(F.lit(name).alias("dimension"), "*")
         for name, key in (("region", "region_name"), ("crop", "crop_type"))
     )
     return regions.union(crops)

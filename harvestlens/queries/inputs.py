@@ -39,7 +39,9 @@ def filled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_and_models(spark: SparkSession, data_dir: str, *names: str) -> tuple[History, *tuple[Ensemble, ...]]:
-    built, models = concurrently(spark, lambda: history(spark, data_dir), lambda: stored_models(spark, data_dir, *names))
+    built, models = concurrently(
+        spark, lambda: history(spark, data_dir), lambda: stored_models(spark, data_dir, *names)
+    )
     return built, *models
 
 

@@ -24,7 +24,8 @@ def nearest_year_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted request as a full model input, copied from the closest year in history."""
-    return serving_jobs.build_scenarios(_scenarios(spark, data_dir), history(spark, data_dir), new_folder(spark, "scenarios"))
+    output_dir = new_folder(spark, "scenarios")
+    return serving_jobs.build_scenarios(_scenarios(spark, data_dir), history(spark, data_dir), output_dir)
 
 
 def scenario_features_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.harvestlens.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.harvestlens.maxBroadcastBytes"
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -14,6 +15,16 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every region and request, so their state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Uploads are many small files, and scoring costs much per byte, so small inputs are worth dividing.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "25000",
+    # A job runs dozens of stages in one session; these two let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

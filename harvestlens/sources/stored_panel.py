@@ -26,10 +26,13 @@ class StoredPanel:
     def open_or_create(cls, panel: DataFrame, path: str) -> "StoredPanel":
         """The table at `path`, which starts from `panel` if it does not exist yet."""
         stored = cls(panel.sparkSession, path)
-        if stored._newest_generation() is None:
+        if not stored.exists():
             original_versions(panel).write.parquet(stored._folder(0, "snapshot"), mode="overwrite")
         return stored
 
+    def exists(self) -> bool:
+        return self._newest_generation() is not None
+
     def rows(self) -> DataFrame:
         """The current records, with the `revision_id` that decided each."""
         return live_records(self._versions(self._current()))
@@ -50,7 +53,9 @@ class StoredPanel:
         return snapshot if appended is None else merge_versions(snapshot, appended)
 
     def _appended(self, generation: int) -> DataFrame | None:
-        return self._read(generation, "revisions") if entries(self.spark, self._folder(generation, "revisions")) else None
+        if not entries(self.spark, self._folder(generation, "revisions")):
+            return None
+        return self._read(generation, "revisions")
 
     def _current(self) -> int:
         generation = self._newest_generation()
@@ -60,8 +65,10 @@ class StoredPanel:
 
     def _newest_generation(self) -> int | None:
         names = (name for name in entries(self.spark, self.path) if name.startswith(_GENERATION))
-        newest_first = sorted((int(name.removeprefix(_GENERATION)) for name in names), reverse=True)
-        return next((number for number in newest_first if is_complete(self.spark, self._folder(number, "snapshot"))), None)
+        for generation in sorted((int(name.removeprefix(_GENERATION)) for name in names), reverse=True):
+            if is_complete(self.spark, self._folder(generation, "snapshot")):
+                return generation
+        return None
 
     def _read(self, generation: int, part: str) -> DataFrame:
         return self.spark.read.schema(REVISIONS).parquet(self._folder(generation, part))

@@ -12,5 +12,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path`, and return it as written so that later steps do not recompute it."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
+    # Rebalancing spares every task from writing a small file into every partition.
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

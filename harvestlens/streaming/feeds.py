@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -11,7 +12,9 @@ from harvestlens.sources.folders import BINARY_FILES, identify_files
 FILES_PER_BATCH = 1000
 
 
-def watch_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def watch_table(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
     return _watch(spark, folder, "parquet", schema, files_per_batch)
 
@@ -21,12 +24,31 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_P
     return identify_files(_watch(spark, folder, "binaryFile", BINARY_FILES, files_per_batch))
 
 
-def _watch(spark: SparkSession, folder: str, file_format: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+def _watch(
+    spark: SparkSession, folder: str, file_format: str, schema: StructType | str, files_per_batch: int
+) -> DataFrame:
     # By default, Spark would skip a file whose time stamp is a week older than the newest one's.
     return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str, every: str | None) -> StreamingQuery:
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. The query must run through `start`.
+
+    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of one row does
+    not land on one task. The state holds every row seen, as a repeat may come at any time.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def start(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str, every: str | None
+) -> StreamingQuery:
     """Hand each micro-batch to `handle`, resuming from `progress_dir`.
 
     With an interval such as "1 minute" for `every`, the query runs until it is stopped. Without, it ends

@@ -17,9 +17,10 @@ from harvestlens.operators.requests import accepted, screen_scenarios
 from harvestlens.operators.revisions import alert_baselines, new_reports, shortfalls
 from harvestlens.plans.feature_sets import History, reported_rows
 from harvestlens.plans.serving_jobs import scenario_answers
+from harvestlens.schema import SCENARIO_REQUESTS
 from harvestlens.sources import workbooks
 from harvestlens.sources.stored_panel import StoredPanel
-from harvestlens.streaming.feeds import start, write_batch
+from harvestlens.streaming.feeds import first_deliveries, start, write_batch
 from harvestlens.workspace import concurrently, materialize
 
 # The stored panel is rewritten once its appended revisions exceed this share of its records.
@@ -67,18 +68,25 @@ def current_baselines(spark: SparkSession, output_dir: str) -> DataFrame:
     return first_per_key(updates, ["region_name"], [F.desc("batch_id")]).drop("batch_id")
 
 
-def alert_shortfalls(revisions: DataFrame, panel: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def alert_shortfalls(
+    revisions: DataFrame, panel: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append to `alerts`, once each, the revisions whose yield falls well below their region's in `panel`."""
     baselines = alert_baselines(panel)
 
     def alert(reports: DataFrame, batch_id: int) -> None:
         write_batch(shortfalls(materialize(reports), baselines), f"{output_dir}/alerts", batch_id)
 
-    return start(new_reports(revisions).dropDuplicates(["revision_id"]), alert, f"{output_dir}/progress/alerts", every)
+    return start(first_deliveries(new_reports(revisions)), alert, f"{output_dir}/progress/alerts", every)
 
 
 def answer_scenarios(
-    requests: DataFrame, history: History, boosted: Ensemble, forest: Ensemble, output_dir: str, every: str | None = None
+    requests: DataFrame,
+    history: History,
+    boosted: Ensemble,
+    forest: Ensemble,
+    output_dir: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append an answer to `answers` for each request, once, however much later it is delivered again."""
 
@@ -89,4 +97,5 @@ def answer_scenarios(
         relevant = attach(history.rows, asked, ["region_name"], "left_semi")
         write_batch(scenario_answers(screened, relevant, boosted, forest), f"{output_dir}/answers", batch_id)
 
-    return start(requests.dropDuplicates(["request_id"]), answer, f"{output_dir}/progress/answers", every)
+    once = first_deliveries(requests.select(*SCENARIO_REQUESTS.names))
+    return start(once, answer, f"{output_dir}/progress/answers", every)

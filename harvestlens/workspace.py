@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+MIN_TASK_ROWS = 4_000
+MAX_TASK_ROWS = 500_000
+
 _setup_lock = threading.Lock()
 
 
@@ -51,14 +54,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession, row_count: int, max_task_rows: int = MAX_TASK_ROWS) -> int:
+    """How many tasks a costly stage over this many rows should have: whole waves, none of them overfull."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * (1 + row_count // (cores * max_task_rows)), 2 + row_count // MIN_TASK_ROWS)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan with fewer splits than cores over all cores, ahead of costly work per row."""
+    """Deal a small scan over all cores, ahead of costly work per row. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *key)
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *key)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """Submit independent steps side by side, and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)

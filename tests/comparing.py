@@ -22,7 +22,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     """Equal columns, types and rows, in any order. Doubles may differ within `tolerance`."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [
+        field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+    ]
     order = [(name, "ascending") for name in exact]
     for name, found, wanted in zip(actual.column_names, actual.sort_by(order), expected.sort_by(order)):
         assert pa.types.is_list(found.type) or found.type == wanted.type, name
