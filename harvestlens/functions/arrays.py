@@ -1,9 +1,19 @@
 """Passing batches of numbers between Arrow and NumPy inside tasks."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def batch_udf(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
+    """Decorate a costly function of Arrow arrays.
+
+    It is declared nondeterministic only so that the optimizer never copies it into a filter and runs it twice.
+    """
+    return lambda function: F.arrow_udf(function, return_type).asNondeterministic()
 
 
 def to_columns(arrays: Iterable[pa.Array]) -> np.ndarray:

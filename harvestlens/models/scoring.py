@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from harvestlens.functions.arrays import to_columns, to_lists
+from harvestlens.functions.arrays import batch_udf, to_columns, to_lists
 from harvestlens.models.ensemble import Ensemble, ModelError
 from harvestlens.schema import RISK_CLASSES, require_columns
 
@@ -17,7 +16,7 @@ def with_predictions(rows: DataFrame, **models: Ensemble) -> DataFrame:
     """Add each model's class under the name given for it. The features cross to Python only once."""
     ensembles = list(models.values())
 
-    @F.arrow_udf(ArrayType(IntegerType()))
+    @batch_udf("array<int>")
     def predict(*features: pa.Array) -> pa.Array:
         columns = to_columns(features)
         return to_lists(np.stack([model.totals(columns).argmax(axis=0) for model in ensembles], 1, dtype=np.int32))
@@ -32,7 +31,7 @@ def with_predictions(rows: DataFrame, **models: Ensemble) -> DataFrame:
 def class_totals(rows: DataFrame, models: Sequence[Ensemble], keep: Sequence[str]) -> DataFrame:
     """One row per input row and model, with its total for each class and the class that wins."""
 
-    @F.arrow_udf(ArrayType(DoubleType()))
+    @batch_udf("array<double>")
     def score(*features: pa.Array) -> pa.Array:
         columns = to_columns(features)
         return to_lists(np.concatenate([model.totals(columns) for model in models]).T)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestlens.functions.draws import SEED, uniform
+from harvestlens.functions.numeric import ratio
 from harvestlens.operators.ordering import with_position
 from harvestlens.schema import RISK_CLASSES
 from harvestlens.workspace import task_count
@@ -73,5 +74,5 @@ def held_out(split: DataFrame, key: str = "sample_id") -> DataFrame:
 
 def with_class_weights(labeled: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """Add `class_rows` and the `class_weight` under which all classes in `sizes` count equally."""
-    weight = F.expr(f"{sum(sizes.values())}L / ({len(sizes)} * class_rows)")
+    weight = ratio(f"{sum(sizes.values())}L", f"{len(sizes)} * class_rows")
     return labeled.withColumn("class_rows", per_class(sizes)).withColumn("class_weight", weight)

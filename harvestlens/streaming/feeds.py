@@ -59,9 +59,11 @@ def start(
     return writer.start(checkpointLocation=progress_dir)
 
 
-def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Append a micro-batch to a table. A batch that is replayed replaces itself."""
-    rows.write.parquet(f"{table}/batch_id={batch_id}", mode="overwrite")
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> str:
+    """Append a micro-batch to a table, and return its folder. A batch that is replayed replaces itself."""
+    folder = f"{table}/batch_id={batch_id}"
+    rows.write.parquet(folder, mode="overwrite")
+    return folder
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:

@@ -88,10 +88,16 @@ def answer_scenarios(
     output_dir: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append an answer to `answers` for each request, once, however much later it is delivered again."""
+    """Append an answer to `answers` for each request, once, however much later it is delivered again.
+
+    What was asked is logged in `requests`.
+    """
+    spark = requests.sparkSession
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        screened = screen_scenarios(materialize(batch), history.codes)
+        # The stream's own session plans without adaptive execution, so the caller's reads the log back.
+        logged = write_batch(batch, f"{output_dir}/requests", batch_id)
+        screened = screen_scenarios(spark.read.schema(SCENARIO_REQUESTS).parquet(logged), history.codes)
         # A batch asks about few regions, so the history of all others is not shuffled for it.
         asked = accepted(screened).select("region_name").distinct()
         relevant = attach(history.rows, asked, ["region_name"], "left_semi")

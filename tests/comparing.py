@@ -29,11 +29,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     for name, found, wanted in zip(actual.column_names, actual.sort_by(order), expected.sort_by(order)):
         assert pa.types.is_list(found.type) or found.type == wanted.type, name
         if pa.types.is_floating(found.type):
-            assert found.is_null().to_pylist() == wanted.is_null().to_pylist(), name
+            assert found.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(found.drop_null(), wanted.drop_null(), tolerance, tolerance, False, name)
         elif name == "coordinates":
             assert _parsed(found) == _parsed(wanted)
-        else:
+        elif not found.equals(wanted):
             assert found.to_pylist() == wanted.to_pylist(), name
 
 

@@ -78,6 +78,12 @@ def test_a_tie_goes_to_the_lowest_class_and_to_the_first_feature(spark):
     assert tuples(steps) == [("a", 1, None, 0.0, 1.0, 1, 1.0), ("b", 1, 1.0, 0.0, 1.0, 2, 1.0)]
 
 
+def test_a_model_runs_once_even_if_its_result_is_filtered(history, stored_models, capsys):
+    with_predictions(history.rows, risk=stored_models[0]).where("risk = 2").explain()
+    explaining.attributions(history.rows, stored_models[0]).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 2
+
+
 def test_a_saved_model_comes_back_the_same(spark, tmp_path):
     model, columns = random_model(3, FEATURES, 6, 9, 0.85), random_rows(3, 200)
     with pytest.raises(FileNotFoundError, match="no saved model"):
