@@ -56,7 +56,10 @@ class HeavyKeys:
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured so that it can be joined safely."""
+    """A keyed table, computed once and measured so that it can be joined safely.
+
+    It must have one row per key, unless it only serves semi and anti joins.
+    """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
@@ -81,7 +84,7 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         heavy = HeavyKeys.find(rows, self.keys)
         if not heavy:
-            return rows.join(self.table.hint("merge"), self.keys, how)
+            return _shuffle_join(rows, self.table, self.keys, how)
         return self._attach_salted(rows, heavy, how)
 
     def _attach_salted(self, rows: DataFrame, heavy: HeavyKeys, how: str) -> DataFrame:
@@ -94,7 +97,7 @@ class Lookup:
         # Equal keys hash alike only if their types are equal too.
         table = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
-        return dealt.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return _shuffle_join(dealt, copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -107,6 +110,11 @@ def group_lookup(rows: DataFrame, keys: Sequence[str], **aggregates: Column) ->
     return Lookup(rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items())), keys)
 
 
+def _shuffle_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Showing Spark that the keys are unique lets it skip the join for readers that use none of its columns."""
+    return rows.join(table.dropDuplicates(keys).hint("merge"), keys, how)
+
+
 def _bytes_of(column: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType | BinaryType):
         return f"16 + coalesce(octet_length({column}), 0)"

@@ -13,20 +13,10 @@ from harvestlens.operators.domains import small_rows
 from harvestlens.operators.lookups import Lookup
 from harvestlens.operators.ordering import first_per_key
 from harvestlens.schema import PANEL_KEY, SERIES_KEY
-from harvestlens.session import shuffle_partitions
 
 SOURCE_KEY = ("source_region", "source_crop", "source_year")
 
 _CALENDARS = "array<struct<region_name string, crop_type string, years array<int>>>"
-# Each candidate series offers its closest year. Structs compare field by field, which settles the ties.
-_OFFERS = """
-    transform(_candidates, series -> struct(
-        aggregate(series.years, series.years[0], (best, year) ->
-            IF(abs(bigint(year) - crop_year) < abs(bigint(best) - crop_year), year, best)) AS source_year,
-        series.region_name AS source_region,
-        series.crop_type AS source_crop))"""
-_BEST_OFFER = f"""
-    array_min(transform({_OFFERS}, offer -> struct(abs(bigint(offer.source_year) - crop_year), offer))).offer"""
 
 
 def match_nearest_year(
@@ -47,12 +37,11 @@ def match_nearest_year(
 
 def _locate(questions: DataFrame, history: DataFrame, anywhere: bool) -> DataFrame:
     """Add the tier and the region, crop and year at which each question's record is to be found."""
-    series = history.groupBy(*SERIES_KEY).agg(F.expr("sort_array(collect_set(crop_year)) AS years"))
-    regions = series.groupBy("region_name").agg(F.collect_list(F.struct(*series.columns)).alias("_region"))
+    series = history.groupBy(*SERIES_KEY).agg(F.collect_set("crop_year").alias("years"))
+    regions = series.groupBy("region_name").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("_region"))
     last_resort = _first_series_of_each_year(series) if anywhere else F.lit(None)
-    return (
-        questions.repartition(shuffle_partitions(questions.sparkSession), "region_name")
-        .join(regions, "region_name", "left")
+    tiered = (
+        questions.join(regions, "region_name", "left")
         .withColumn("_own", F.expr("filter(_region, series -> series.crop_type = crop_type)"))
         .withColumn("_panel", last_resort.cast(_CALENDARS))
         .selectExpr(
@@ -60,8 +49,29 @@ def _locate(questions: DataFrame, history: DataFrame, anywhere: bool) -> DataFra
             "CASE WHEN _region IS NULL THEN 'panel' WHEN size(_own) = 0 THEN 'region' ELSE 'series' END AS tier",
             "IF(size(_own) > 0, _own, coalesce(_region, _panel)) AS _candidates",
         )
-        .selectExpr(*questions.columns, "tier", f"inline_outer(array({_BEST_OFFER}))")
-        .where("source_year IS NOT NULL")
+    )
+    first_with_year = F.expr("get(filter(_candidates, series -> array_contains(series.years, source_year)), 0)")
+    return (
+        _with_closest_year(tiered, "flatten(_candidates.years)")
+        .withColumn("_source", first_with_year)
+        .selectExpr(
+            *questions.columns,
+            "tier",
+            "_source.region_name AS source_region",
+            "_source.crop_type AS source_crop",
+            "source_year",
+        )
+    )
+
+
+def _with_closest_year(questions: DataFrame, years: str) -> DataFrame:
+    """Sort the asked year in among `years`, and take the closer of its two neighbours as `source_year`."""
+    earlier, later = "get(_years, _place - 1)", "get(_years, _place + 1)"
+    earlier_wins = f"{later} IS NULL OR bigint(crop_year) - {earlier} <= {later} - bigint(crop_year)"
+    return (
+        questions.selectExpr("*", f"sort_array(array_append({years}, crop_year)) AS _years")
+        .selectExpr("*", "int(array_position(_years, crop_year)) - 1 AS _place")
+        .selectExpr(*questions.columns, f"IF({earlier_wins}, {earlier}, {later}) AS source_year")
     )
 
 

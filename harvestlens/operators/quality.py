@@ -59,21 +59,19 @@ def defect_counts(panel: DataFrame) -> DataFrame:
 
 def failed_region_years(panel: DataFrame) -> DataFrame:
     """The years in which a region has records, but none with any production or yield."""
+    failed = F.expr("production_kg = 0 AND yield_kgha = 0")
+    # Only failed records are told apart by crop, so all others of a region and year shuffle as one row.
     return (
         zero_missing_output(keyed_rows(panel))
-        .groupBy(*PANEL_KEY)
-        .agg(
-            F.expr("count(*) AS records"),
-            F.expr("sum(area_ha) AS area"),
-            F.expr("every(production_kg = 0 AND yield_kgha = 0) AS failed"),
-        )
+        .groupBy("region_name", "crop_year", F.when(failed, F.col("crop_type")).alias("failed_crop"))
+        .agg(F.expr("count(*) AS records"), F.expr("sum(area_ha) AS area"))
         .groupBy("region_name", "crop_year")
         .agg(
             F.expr("sum(records) AS record_count"),
             F.expr("count(*) AS crop_count"),
             F.expr("coalesce(sum(area), 0) AS reported_area_ha"),
-            F.expr("every(failed) AS failed"),
+            F.expr("every(failed_crop IS NOT NULL) AS all_failed"),
         )
-        .where("failed")
-        .drop("failed")
+        .where("all_failed")
+        .drop("all_failed")
     )

@@ -64,6 +64,12 @@ def test_only_a_measured_small_table_is_broadcast(spark, skewed, capsys):
         assert ("BroadcastHashJoin" in plan_of(lookup.attach(skewed), capsys)) == expected
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_a_shuffled_lookup_costs_nothing_where_its_columns_are_unused(spark, skewed, capsys):
+    joined = attach(skewed, spark.range(100).selectExpr("id AS key", "id * 2 AS doubled"), ["key"])
+    assert "Exchange" not in plan_of(joined.select("id"), capsys)
+
+
 @pytest.mark.usefixtures("uncoalesced")
 def test_positions_run_on_across_tasks(skewed):
     keyed = skewed.dropna()
