@@ -11,14 +11,14 @@ from harvestlens.models.ensemble import BOOSTED, FOREST, Ensemble
 from harvestlens.models.evaluation import class_scores, confusion_matrix
 from harvestlens.models.explaining import feature_importance
 from harvestlens.models.forest import ForestSettings, fit_forest
-from harvestlens.operators.balancing import oversample
+from harvestlens.operators.balancing import class_balance, oversample
 from harvestlens.operators.cleaning import fill_missing, unkeyed_rows
 from harvestlens.operators.encoding import NameCodes
 from harvestlens.operators.quantiles import medians
 from harvestlens.operators.sampling import IS_LABELED, class_sizes, held_out, per_class, stratified_split
 from harvestlens.plans.feature_sets import History, build_history
 from harvestlens.plans.report_jobs import publish_risk_map
-from harvestlens.schema import AMOUNTS, FEATURE_MATRIX, HISTORY, MODEL_FEATURES, NAME_CODES, require_layout
+from harvestlens.schema import AMOUNTS, FEATURE_MATRIX, HISTORY, NAME_CODES, require_layout
 from harvestlens.sources.csv_files import publish_csv, read_csv, write_csv
 from harvestlens.sources.folders import is_complete
 from harvestlens.sources.model_files import SavedModel, load_saved_model, save_model
@@ -66,7 +66,7 @@ def train_and_publish(
     samples = fill_missing(history.rows, dict.fromkeys(AMOUNTS, 0)).withColumnRenamed("record_id", "sample_id")
     split = stratified_split(samples.selectExpr(*FEATURE_MATRIX.names))
     train, test = split.where("subset = 'train'"), held_out(split).selectExpr(*FEATURE_MATRIX.names)
-    balanced = materialize(oversample(train, approximate=True).selectExpr("risk_label", "row_no", *MODEL_FEATURES))
+    balanced = materialize(oversample(train, approximate=True).drop("base_id", "neighbour_id", "gap"))
     forest, boosted = concurrently(
         spark,
         lambda: fit_forest(balanced, settings=forest_settings),
@@ -77,7 +77,7 @@ def train_and_publish(
         confusion = publish_csv(confusion_matrix(test, [forest, boosted]), f"{output_dir}/reports/confusion_matrices")
         scores, key = class_scores(confusion), ["model_name", "risk_class"]
         train_rows = per_class(class_sizes(balanced), "risk_class").alias("train_rows")
-        report = scores.select(*key, train_rows, *scores.drop(*key).columns)
+        report = scores.select(*key, train_rows, *scores.drop(*key).columns).orderBy(*key)
         return publish_csv(report, f"{output_dir}/reports/class_scores")
 
     mark_published(spark, output_dir, False)
@@ -85,6 +85,7 @@ def train_and_publish(
         spark,
         report_scores,
         lambda: write_csv(feature_importance(test, boosted), f"{output_dir}/reports/feature_importance"),
+        lambda: write_csv(class_balance(balanced, test), f"{output_dir}/reports/class_balance"),
         lambda: save_model(spark, forest, f"{output_dir}/models/{FOREST}"),
         lambda: save_model(spark, boosted, f"{output_dir}/models/{BOOSTED}"),
         lambda: write_csv(history.codes.to_table(), f"{output_dir}/name_codes"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.operators import profiling
-from harvestlens.operators.cleaning import keyed_rows
+from harvestlens.operators.cleaning import keyed_rows, numeric_columns
 from harvestlens.operators.ordering import head
 from harvestlens.operators.quantiles import medians
 from harvestlens.plans.feature_sets import build_extended_features, build_history, labeled_anomalies, model_rows
@@ -35,6 +35,12 @@ def describe_panel_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_approx(harvests(spark, data_dir), "crop_type", MEASURES)
 
 
+def describe_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of the 15 model features and the label."""
+    rows = history(spark, data_dir).rows.drop("record_id")
+    return profiling.describe(rows, numeric_columns(rows))
+
+
 def preview_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 30 records in region, crop and year order."""
     return head(keyed_rows(harvests(spark, data_dir)), PANEL_ORDER, PREVIEW_ROWS)

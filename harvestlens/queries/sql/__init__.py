@@ -7,10 +7,9 @@ import re
 from pathlib import Path
 
 
-def statements(*more_folders: Path) -> dict[str, str]:
-    """The complete text of every statement here and in `more_folders`, by name."""
-    folders = (Path(__file__).parent, *more_folders)
-    texts = {file.stem: file.read_text(encoding="utf-8") for folder in folders for file in folder.glob("*.sql")}
+def statements() -> dict[str, str]:
+    """The complete text of every statement, by name."""
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in Path(__file__).parent.glob("*.sql")}
 
     def expand(name: str) -> str:
         return re.sub(r"\{(\w+)\}", lambda included: expand(included[1]), texts[name])

@@ -1,6 +1,2 @@
-SELECT column_name, count(number) AS value_count, avg(number) AS mean_value, stddev_samp(number) AS std_value,
-       min(number) AS min_value, quantile_cont(number, 0.25) AS p25, quantile_cont(number, 0.5) AS p50,
-       quantile_cont(number, 0.75) AS p75, max(number) AS max_value
-FROM (SELECT crop_year::DOUBLE AS crop_year, area_ha, production_kg, yield_kgha FROM ({finite_harvests}))
-UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS(*)))
-GROUP BY column_name
+WITH numbers AS (SELECT crop_year, area_ha, production_kg, yield_kgha FROM ({finite_harvests}))
+SELECT * FROM ({described_numbers})

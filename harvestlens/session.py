@@ -8,13 +8,22 @@ MAX_GROUP_ROWS = "spark.harvestlens.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.harvestlens.maxBroadcastBytes"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_SESSION_DEFAULTS = {
+
+# These can only be set as a session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs dozens of stages in one session; these two let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply only where the cluster's configuration says nothing else.
+_TUNING_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # Streams remember every region and request, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -22,21 +31,21 @@ _SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "25000",
-    # A job runs dozens of stages in one session; these two let them reuse compiled code.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression costs more than building it.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave `master` out under `spark-submit`.
+    """Start or join a session. Leave `master` out under `spark-submit`; `settings` outrank all defaults.
 
-    The jobs give the same results in any other session; these defaults only make them cheaper.
+    The jobs also run in any other session, only at a higher cost.
     """
-    builder = SparkSession.builder.appName("harvestlens").config(map={**_SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("harvestlens").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.conf.getAll
+    for name, value in _TUNING_DEFAULTS.items():
+        if name not in configured:
+            spark.conf.set(name, value)
+    return spark
 
 
 def max_group_rows(spark: SparkSession) -> int:

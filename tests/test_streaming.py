@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from harvestlens.operators import revisions
 from harvestlens.queries import sql
 from harvestlens.schema import PANEL, REVISIONS, SCENARIO_REQUESTS, WORKBOOKS
 from harvestlens.sources import workbooks
@@ -74,10 +73,9 @@ def test_each_shortfall_alerts_once(spark, harvests, data_dir, tmp_path, deliver
         lambda stream: jobs.alert_shortfalls(stream, harvests, str(tmp_path)),
         overlap=50,
     )
-    reports = revisions.new_reports(read_table(spark, data_dir, "harvest_revisions")).distinct()
-    at_once = revisions.shortfalls(reports, revisions.alert_baselines(harvests)).toArrow()
-    assert len(at_once) > 10
-    assert_same_rows(feeds.read_batches(spark, f"{tmp_path}/alerts").toArrow(), at_once)
+    alerts = feeds.read_batches(spark, f"{tmp_path}/alerts").toArrow()
+    assert len(alerts) > 10
+    assert_same_rows(alerts, expected("shortfall_alerts", data_dir))
 
 
 def test_each_request_is_answered_once(spark, history, stored_models, data_dir, tmp_path, deliver):
