@@ -14,7 +14,7 @@ from harvestlens.operators.lookups import Lookup
 from harvestlens.operators.quantiles import medians
 from harvestlens.operators.regional_panel import RegionalPanel
 from harvestlens.schema import EXTENDED_FEATURES, HISTORY, MEASURES, PANEL, RECORD_ID, SERIES_KEY
-from harvestlens.workspace import concurrently, materialize
+from harvestlens.workspace import concurrently, materialize, materialize_table
 
 # The model features that can be undefined for a record, and then take their column's median.
 _MEDIAN_FILLED = (
@@ -70,7 +70,7 @@ def build_extended_features(
             .rows()
         )
         needed = {*rows.columns, *EXTENDED_FEATURES}
-        return features.with_warning_score(materialize(regional.drop(*set(regional.columns) - needed)))
+        return features.with_warning_score(materialize_table(regional.drop(*set(regional.columns) - needed)))
 
     scored, (codes, crop_baselines), production = concurrently(
         panel.sparkSession,
@@ -118,7 +118,7 @@ def build_history(panel: DataFrame, keep_zero_rows: bool = False) -> History:
             .rows()
             .selectExpr(*PANEL.names, "regional_avg_yield", "rolling_yield_3yr", *_MEDIAN_FILLED)
         )
-        return cleaning.impute_median(materialize(regional), _MEDIAN_FILLED)
+        return cleaning.impute_median(materialize_table(regional), _MEDIAN_FILLED)
 
     filled, (codes, crop_baselines) = concurrently(
         spark, regional_features, lambda: _codes_and_crop_baselines(clean(keyed))

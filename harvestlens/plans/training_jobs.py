@@ -23,7 +23,7 @@ from harvestlens.sources.csv_files import publish_csv, read_csv, write_csv
 from harvestlens.sources.folders import is_complete
 from harvestlens.sources.model_files import SavedModel, load_saved_model, save_model
 from harvestlens.sources.tables import write_table
-from harvestlens.workspace import concurrently, materialize
+from harvestlens.workspace import concurrently, materialize, materialize_table
 
 
 def matrix_medians(matrix: DataFrame) -> dict[str, float]:
@@ -118,10 +118,11 @@ class Publication:
                 raise FileNotFoundError(f"nothing to serve from {folder}: {name} is absent or half-written")
         if spark.read.parquet(f"{folder}/status").where("complete").isEmpty():
             raise FileNotFoundError(f"nothing to serve from {folder}: the last training run did not finish")
-        codes, boosted, forest = concurrently(
+        history, codes, boosted, forest = concurrently(
             spark,
+            lambda: materialize_table(read_csv(spark, f"{folder}/history", HISTORY)),
             lambda: NameCodes.from_table(read_csv(spark, f"{folder}/name_codes", NAME_CODES)),
             lambda: load_saved_model(spark, f"{folder}/models/{BOOSTED}").model,
             lambda: load_saved_model(spark, f"{folder}/models/{FOREST}").model,
         )
-        return cls(History(materialize(read_csv(spark, f"{folder}/history", HISTORY)), codes), boosted, forest)
+        return cls(History(history, codes), boosted, forest)

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MIN_TASK_ROWS = 4_000
 MAX_TASK_ROWS = 500_000
 
+# Measures are mostly distinct, so Parquet should give up on a dictionary for them early.
+_SMALL_DICTIONARIES = {"parquet.dictionary.page.size": "65536"}
 _setup_lock = threading.Lock()
 
 
@@ -54,6 +57,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: for wide rows of which later steps each read a few columns.
+
+    The table gets a new folder of its own, which lasts as long as the process.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    rows.write.options(**_SMALL_DICTIONARIES).parquet(folder)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def task_count(spark: SparkSession, row_count: int, max_task_rows: int = MAX_TASK_ROWS) -> int:
     """How many tasks a costly stage over this many rows should have: whole waves, none of them overfull."""
     cores = spark.sparkContext.defaultParallelism
