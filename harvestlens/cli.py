@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from harvestlens.models.ensemble import load_models
 from harvestlens.plans import feature_jobs, forecast_job, ingest_jobs, report_jobs, serving_jobs, training_jobs
 from harvestlens.plans.feature_sets import build_history
-from harvestlens.plans.training_jobs import Publication
+from harvestlens.plans.publication import Publication
 from harvestlens.queries.catalog import QUERIES
 from harvestlens.schema import PANEL, REVISIONS, SCENARIO_REQUESTS
 from harvestlens.session import build_session

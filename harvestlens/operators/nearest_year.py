@@ -1,7 +1,8 @@
 """An as-of join on the crop year that looks both ways and falls back from a series to its region.
 
-The search runs on calendars, which list the years that each series has. They are far smaller than the
-history and do not grow with repeated keys. Only the records that were chosen are then fetched.
+The search runs on calendars, which list the years that each series has. However many records a
+region holds, its calendars have at most one entry per crop and year. Only the records that were chosen
+are then fetched.
 """
 
 from collections.abc import Sequence

@@ -1,29 +1,32 @@
-"""Training the models, and the published folder through which training and serving meet."""
+"""Training the models: one from a ready feature matrix, or both from the raw panel."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from harvestlens.models.boosting import BoostingSettings, fit_boosted
-from harvestlens.models.ensemble import BOOSTED, FOREST, Ensemble
+from harvestlens.models.ensemble import Ensemble
 from harvestlens.models.evaluation import class_scores, confusion_matrix
 from harvestlens.models.explaining import feature_importance
 from harvestlens.models.forest import ForestSettings, fit_forest
 from harvestlens.operators.balancing import class_balance, oversample
 from harvestlens.operators.cleaning import fill_missing, unkeyed_rows
-from harvestlens.operators.encoding import NameCodes
 from harvestlens.operators.quantiles import medians
 from harvestlens.operators.sampling import IS_LABELED, class_sizes, held_out, per_class, stratified_split
-from harvestlens.plans.feature_sets import History, build_history
+from harvestlens.plans.feature_sets import build_history
+from harvestlens.plans.publication import Publication
 from harvestlens.plans.report_jobs import publish_risk_map
-from harvestlens.schema import AMOUNTS, FEATURE_MATRIX, HISTORY, NAME_CODES, require_layout
+from harvestlens.schema import AMOUNTS, FEATURE_MATRIX, require_layout
 from harvestlens.sources.csv_files import publish_csv, read_csv, write_csv
-from harvestlens.sources.folders import is_complete
 from harvestlens.sources.model_files import SavedModel, load_saved_model, save_model
 from harvestlens.sources.tables import write_table
-from harvestlens.workspace import concurrently, materialize, materialize_table
+from harvestlens.workspace import concurrently, materialize
+
+_CLASS_SCORES = """
+    model_name string, risk_class int, train_rows bigint, support bigint, predicted_rows bigint, correct_rows bigint,
+    precision_score double, recall_score double, f1_score double, accuracy double"""
 
 
 def matrix_medians(matrix: DataFrame) -> dict[str, float]:
@@ -73,56 +76,20 @@ def train_and_publish(
         lambda: fit_boosted(balanced, settings=boosting_settings),
     )
 
-    def report_scores() -> DataFrame:
-        confusion = publish_csv(confusion_matrix(test, [forest, boosted]), f"{output_dir}/reports/confusion_matrices")
-        scores, key = class_scores(confusion), ["model_name", "risk_class"]
-        train_rows = per_class(class_sizes(balanced), "risk_class").alias("train_rows")
-        report = scores.select(*key, train_rows, *scores.drop(*key).columns).orderBy(*key)
-        return publish_csv(report, f"{output_dir}/reports/class_scores")
-
-    mark_published(spark, output_dir, False)
-    scores, *_ = concurrently(
-        spark,
-        report_scores,
-        lambda: write_csv(feature_importance(test, boosted), f"{output_dir}/reports/feature_importance"),
-        lambda: write_csv(class_balance(balanced, test), f"{output_dir}/reports/class_balance"),
-        lambda: save_model(spark, forest, f"{output_dir}/models/{FOREST}"),
-        lambda: save_model(spark, boosted, f"{output_dir}/models/{BOOSTED}"),
-        lambda: write_csv(history.codes.to_table(), f"{output_dir}/name_codes"),
-        lambda: write_csv(history.rows, f"{output_dir}/history"),
+    reports = f"{output_dir}/reports"
+    Publication(history, boosted, forest).save(
+        output_dir,
+        lambda: _report_scores(confusion_matrix(test, [forest, boosted]), class_sizes(balanced), reports),
+        lambda: write_csv(feature_importance(test, boosted), f"{reports}/feature_importance"),
+        lambda: write_csv(class_balance(balanced, test), f"{reports}/class_balance"),
         lambda: write_csv(test, f"{output_dir}/test_matrix"),
         lambda: publish_risk_map(history, boosted, output_dir),
         lambda: write_table(unkeyed_rows(panel), f"{output_dir}/quarantine/rows"),
     )
-    mark_published(spark, output_dir, True)
-    return scores
-
-
-def mark_published(spark: SparkSession, output_dir: str, complete: bool) -> None:
-    """Keeps serving from mixing the files of two runs when the second one stops halfway."""
-    write_table(spark.sql(f"SELECT {complete} AS complete"), f"{output_dir}/status")
-
-
-@dataclass(frozen=True)
-class Publication:
-    """What `train_and_publish` wrote, as a serving job sees it."""
+    return read_csv(spark, f"{reports}/class_scores", StructType.fromDDL(_CLASS_SCORES))
 
-    history: History
-    boosted: Ensemble
-    forest: Ensemble
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Publication":
-        for name in ("status", "history", "name_codes"):
-            if not is_complete(spark, f"{folder}/{name}"):
-                raise FileNotFoundError(f"nothing to serve from {folder}: {name} is absent or half-written")
-        if spark.read.parquet(f"{folder}/status").where("complete").isEmpty():
-            raise FileNotFoundError(f"nothing to serve from {folder}: the last training run did not finish")
-        history, codes, boosted, forest = concurrently(
-            spark,
-            lambda: materialize_table(read_csv(spark, f"{folder}/history", HISTORY)),
-            lambda: NameCodes.from_table(read_csv(spark, f"{folder}/name_codes", NAME_CODES)),
-            lambda: load_saved_model(spark, f"{folder}/models/{BOOSTED}").model,
-            lambda: load_saved_model(spark, f"{folder}/models/{FOREST}").model,
-        )
-        return cls(History(history, codes), boosted, forest)
+def _report_scores(confusion: DataFrame, train_sizes: Mapping[int, int], folder: str) -> None:
+    scores = class_scores(publish_csv(confusion, f"{folder}/confusion_matrices"))
+    report = scores.withColumn("train_rows", per_class(train_sizes, "risk_class")).to(StructType.fromDDL(_CLASS_SCORES))
+    write_csv(report.orderBy("model_name", "risk_class"), f"{folder}/class_scores")
