@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harvestlens.operators.revisions import live_records, merge_versions, newest_versions, original_versions
 from harvestlens.schema import REVISIONS
-from harvestlens.sources.folders import entries, is_complete
+from harvestlens.sources.folders import entries, is_complete, size_in_bytes
 
 _GENERATION = "generation-"
 
@@ -42,20 +42,16 @@ class StoredPanel:
         newest_versions(revisions).write.parquet(self._folder(self._current(), "revisions"), mode="append")
 
     def compact(self, above_share: float = 0.0) -> None:
-        """Write a new snapshot if the appended revisions outnumber this share of the present one."""
+        """Write a new snapshot if the appended revisions exceed this share of the present one's size."""
         current = self._current()
-        appended = self._appended(current)
-        if appended is not None and appended.count() > above_share * self._read(current, "snapshot").count():
+        if self._size(current, "revisions") > above_share * self._size(current, "snapshot"):
             self._versions(current).write.parquet(self._folder(current + 1, "snapshot"), mode="overwrite")
 
     def _versions(self, generation: int) -> DataFrame:
-        snapshot, appended = self._read(generation, "snapshot"), self._appended(generation)
-        return snapshot if appended is None else merge_versions(snapshot, appended)
-
-    def _appended(self, generation: int) -> DataFrame | None:
-        if not entries(self.spark, self._folder(generation, "revisions")):
-            return None
-        return self._read(generation, "revisions")
+        snapshot = self._read(generation, "snapshot")
+        if not self._size(generation, "revisions"):
+            return snapshot
+        return merge_versions(snapshot, self._read(generation, "revisions"))
 
     def _current(self) -> int:
         generation = self._newest_generation()
@@ -73,5 +69,8 @@ class StoredPanel:
     def _read(self, generation: int, part: str) -> DataFrame:
         return self.spark.read.schema(REVISIONS).parquet(self._folder(generation, part))
 
+    def _size(self, generation: int, part: str) -> int:
+        return size_in_bytes(self.spark, self._folder(generation, part))
+
     def _folder(self, generation: int, part: str) -> str:
         return f"{self.path}/{_GENERATION}{generation:06d}/{part}"

@@ -11,19 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from harvestlens.models.ensemble import Ensemble
 from harvestlens.operators.features import regional_baselines
-from harvestlens.operators.lookups import attach
 from harvestlens.operators.ordering import first_per_key
 from harvestlens.operators.requests import accepted, screen_scenarios
 from harvestlens.operators.revisions import alert_baselines, new_reports, shortfalls
 from harvestlens.plans.feature_sets import History, reported_rows
 from harvestlens.plans.serving_jobs import scenario_answers
-from harvestlens.schema import SCENARIO_REQUESTS
+from harvestlens.schema import PANEL_KEY, RECORD_ID, SCENARIO_REQUESTS
 from harvestlens.sources import workbooks
 from harvestlens.sources.stored_panel import StoredPanel
 from harvestlens.streaming.feeds import first_deliveries, start, write_batch
+from harvestlens.streaming.shards import RegionShards
 from harvestlens.workspace import concurrently, materialize
 
-# The stored panel is rewritten once its appended revisions exceed this share of its records.
+# The stored panel is rewritten once its appended revisions exceed this share of its size.
 COMPACT_ABOVE_SHARE = 0.2
 
 
@@ -93,14 +93,14 @@ def answer_scenarios(
     What was asked is logged in `requests`.
     """
     spark = requests.sparkSession
+    # Only the first record of a key can be a request's source, so no region is large after this.
+    shards = RegionShards(first_per_key(history.rows, PANEL_KEY, RECORD_ID), history.rows.count())
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         # The stream's own session plans without adaptive execution, so the caller's reads the log back.
         logged = write_batch(batch, f"{output_dir}/requests", batch_id)
         screened = screen_scenarios(spark.read.schema(SCENARIO_REQUESTS).parquet(logged), history.codes)
-        # A batch asks about few regions, so the history of all others is not shuffled for it.
-        asked = accepted(screened).select("region_name").distinct()
-        relevant = attach(history.rows, asked, ["region_name"], "left_semi")
+        relevant = shards.covering(accepted(screened))
         write_batch(scenario_answers(screened, relevant, boosted, forest), f"{output_dir}/answers", batch_id)
 
     once = first_deliveries(requests.select(*SCENARIO_REQUESTS.names))

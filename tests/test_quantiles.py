@@ -5,11 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from harvestlens.operators.profiling import describe_approx
 from harvestlens.operators.quantiles import exact_quantiles, medians
 from harvestlens.queries import panel, profiles
 from harvestlens.schema import MEASURES, PANEL_KEY
 from harvestlens.sources.tables import read_table
-from tests.building import table
+from tests.building import table, tuples
 
 SHARES = [0, 0.25, 0.5, 0.75, 1]
 
@@ -57,6 +58,14 @@ def test_sketched_description_is_close(spark, medium_dir):
             assert (values <= found).sum() >= (share - 0.001) * len(values) - 1
 
 
+def test_sketched_description_keeps_a_crop_without_values(spark):
+    values = [("", nan), ("", None), ("Teff", 0.0), ("Teff", -0.0), ("Teff", -inf), (None, 5.0)]
+    assert tuples(describe_approx(table(spark, "crop string, x double", values), "crop", ["x"])) == [
+        ("", "x", 0, None, None, None, None, None, 0),
+        ("Teff", "x", 2, 0, 0, 0, 0, 0, 1),
+    ]
+
+
 def test_sketched_medians_fill_only_the_holes(spark, medium_dir):
     raw = read_table(spark, medium_dir, "harvests").dropna(subset=PANEL_KEY).toArrow().sort_by("record_id").to_pandas()
     filled = panel.impute_median_approx(spark, medium_dir).toArrow().sort_by("record_id").to_pandas()

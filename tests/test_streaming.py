@@ -13,6 +13,7 @@ from harvestlens.sources import workbooks
 from harvestlens.sources.stored_panel import StoredPanel
 from harvestlens.sources.tables import read_table
 from harvestlens.streaming import feeds, jobs
+from harvestlens.streaming.shards import RegionShards
 from tests.building import tuples
 from tests.comparing import assert_same_rows, run_sql
 
@@ -78,6 +79,14 @@ def test_each_shortfall_alerts_once(spark, harvests, data_dir, tmp_path, deliver
     assert_same_rows(alerts, expected("shortfall_alerts", data_dir))
 
 
+def test_a_batch_reads_only_the_shards_of_its_regions(spark):
+    rows = spark.range(1000).selectExpr("string(id % 100) AS region_name", "id")
+    shards, asked = RegionShards(rows, 1000, rows_per_shard=50), rows.where("region_name IN ('7', '8')")
+    assert set(tuples(asked)) <= set(tuples(shards.covering(asked)))
+    assert shards.covering(asked).count() < 300
+    assert shards.covering(rows.limit(0)).isEmpty()
+
+
 def test_each_request_is_answered_once(spark, history, stored_models, data_dir, tmp_path, deliver):
     def answer(stream):
         return jobs.answer_scenarios(stream, history, *stored_models, str(tmp_path))
