@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlens.functions.numeric import clip, finite, growth, ratio, rescale
+from harvestlens.functions.numeric import clip, finite, growth, ratio, rescale, sql_double
 from harvestlens.functions.risk import ANOMALY_CUTS, COMPOSITE_WEIGHTS, LINEAR_WEIGHTS, risk_label, weighted_sum
 from harvestlens.functions.years import POLICY_FROM, RECENT_FROM, decade, era_flag
 from harvestlens.operators.lookups import Lookup, group_lookup
@@ -101,12 +101,17 @@ def with_series_baseline(panel: RegionalPanel) -> RegionalPanel:
 
 def series_totals(rows: DataFrame) -> DataFrame:
     """One row per series: small, yet enough for the name codes and the crop baselines."""
-    return rows.groupBy(*SERIES_KEY).agg(F.expr("sum(yield_kgha) AS yield_sum"), F.expr("count(yield_kgha) AS yields"))
+    return rows.groupBy(*SERIES_KEY).agg(
+        F.expr("count(*) AS records"),
+        F.expr("sum(yield_kgha) AS yield_sum"),
+        F.expr("count_if(yield_kgha IS NULL) AS null_yields"),
+    )
 
 
-def crop_baselines(totals: DataFrame) -> Lookup:
-    """Each crop's mean yield, from the `series_totals`."""
-    return group_lookup(totals, ["crop_type"], crop_avg_yield=ratio("sum(yield_sum)", "sum(yields)"))
+def crop_baselines(totals: DataFrame, null_yield: float | None = 0) -> Lookup:
+    """Each crop's mean yield from the `series_totals`, with a null yield counting as `null_yield`."""
+    yield_sum = f"coalesce(sum(yield_sum), 0) + sum(null_yields) * {sql_double(null_yield)}"
+    return group_lookup(totals, ["crop_type"], crop_avg_yield=ratio(yield_sum, "sum(records)"))
 
 
 def with_crop_baseline(rows: DataFrame, baselines: Lookup) -> DataFrame:

@@ -69,6 +69,10 @@ class Lookup:
             "count(*)", f"coalesce(sum(16L + {row_bytes}), 0)"
         ).collect()[0]
 
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= max_broadcast_bytes(self.table.sparkSession)
+
     def keyed_by(self, *keys: str) -> "Lookup":
         """The same table, to be joined on another of its unique keys."""
         other = copy.copy(self)
@@ -80,13 +84,18 @@ class Lookup:
 
         `how` is `left`, `inner`, `left_semi` or `left_anti`. Null keys match nothing.
         """
-        if self.size_bytes <= max_broadcast_bytes(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         heavy = HeavyKeys.find(rows, self.keys)
         if not heavy:
             return _shuffle_join(rows, self.table, self.keys, how)
         return self._attach_salted(rows, heavy, how)
 
+    def attach_in_place(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Left-join to rows that are already partitioned by the keys into `tasks`, without moving them."""
+        table = F.broadcast(self.table) if self.is_small else self.table.repartition(tasks, *self.keys).hint("merge")
+        return rows.join(table, self.keys, "left")
+
     def _attach_salted(self, rows: DataFrame, heavy: HeavyKeys, how: str) -> DataFrame:
         """Deal the rows of heavy keys over many tasks, each with a copy of their table row."""
         salts = math.ceil(4 * max(heavy.rows_by_hash.values()) / max_group_rows(rows.sparkSession))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from harvestlens.operators.lookups import HeavyKeys, attach, group_lookup
+from harvestlens.operators.lookups import HeavyKeys, Lookup, attach, group_lookup
 from harvestlens.operators.ordering import with_position
 from harvestlens.schema import RECORD_ID, SERIES_KEY
 from harvestlens.session import max_group_rows
@@ -48,7 +48,8 @@ class RegionalPanel:
 
     ordinary: DataFrame
     oversized: DataFrame | None
-    oversized_rows: int
+    ordinary_tasks: int
+    oversized_tasks: int
     row_id: Sequence[str]
 
     @classmethod
@@ -56,7 +57,8 @@ class RegionalPanel:
         heavy = HeavyKeys.find(rows, ["region_name"])
         tasks = task_count(rows.sparkSession, heavy.row_count - heavy.heavy_rows)
         ordinary = rows.where(~heavy.matches()).repartition(tasks, "region_name")
-        return cls(ordinary, rows.where(heavy.matches()) if heavy else None, heavy.heavy_rows, row_id)
+        oversized = rows.where(heavy.matches()) if heavy else None
+        return cls(ordinary, oversized, tasks, task_count(rows.sparkSession, heavy.heavy_rows), row_id)
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
@@ -72,6 +74,10 @@ class RegionalPanel:
     def with_columns(self, **columns: Column) -> "RegionalPanel":
         return self.map_rows(lambda rows: rows.withColumns(columns))
 
+    def with_lookup(self, regions: Lookup) -> "RegionalPanel":
+        """Add the columns of a table with one row per region. Only that table is shuffled for ordinary regions."""
+        return self._routed(lambda rows: regions.attach_in_place(rows, self.ordinary_tasks), regions.attach)
+
     def with_aggregates(self, *subgroup: str, **aggregates: Column) -> "RegionalPanel":
         """Give every row aggregates over its region, or over its `subgroup` within the region."""
         keys = ["region_name", *subgroup]
@@ -94,10 +100,9 @@ class RegionalPanel:
         """Add trailing values, and counts of the series' rows so far that meet a SQL condition."""
         order = ["crop_year", *self.row_id]
         counts = running_counts or {}
-        tasks = task_count(self.ordinary.sparkSession, self.oversized_rows)
         return self._routed(
             lambda rows: _along(rows, Window.partitionBy(*SERIES_KEY).orderBy(*order), trailing, counts),
-            lambda rows: _along_blocks(rows, order, trailing, counts, tasks),
+            lambda rows: _along_blocks(rows, order, trailing, counts, self.oversized_tasks),
         )
 
     def _routed(

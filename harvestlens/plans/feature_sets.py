@@ -13,7 +13,7 @@ from harvestlens.operators.encoding import NameCodes
 from harvestlens.operators.lookups import Lookup
 from harvestlens.operators.quantiles import medians
 from harvestlens.operators.regional_panel import RegionalPanel
-from harvestlens.schema import EXTENDED_FEATURES, HISTORY, MEASURES, PANEL, RECORD_ID, SERIES_KEY
+from harvestlens.schema import EXTENDED_FEATURES, HISTORY, MEASURES, RECORD_ID, SERIES_KEY
 from harvestlens.workspace import concurrently, materialize, materialize_table
 
 # The model features that can be undefined for a record, and then take their column's median.
@@ -57,29 +57,26 @@ def build_extended_features(
     and range.
     """
     rows = reported_rows(panel, row_id)
-
-    def regional_features() -> DataFrame:
-        regional = (
-            RegionalPanel.of(rows, row_id)
-            .transform(cleaning.fill_area, flag_before_impute)
-            .transform(features.with_series_trends)
-            .transform(features.with_series_baseline)
-            .transform(features.with_anomaly)
-            .transform(features.with_efficiency)
-            .transform(features.with_regional_share)
-            .rows()
-        )
-        needed = {*rows.columns, *EXTENDED_FEATURES}
-        return features.with_warning_score(materialize_table(regional.drop(*set(regional.columns) - needed)))
-
-    scored, (codes, crop_baselines), production = concurrently(
+    clean, (codes, crop_baselines), production = concurrently(
         panel.sparkSession,
-        regional_features,
+        lambda: cleaning.fill_area(RegionalPanel.of(rows, row_id), flag_before_impute),
         lambda: _codes_and_crop_baselines(rows),
         lambda: features.national_production(rows),
     )
+    regional = (
+        clean.transform(features.with_series_trends)
+        .transform(features.with_series_baseline)
+        .transform(features.with_anomaly)
+        .transform(features.with_efficiency)
+        .transform(features.with_regional_share)
+        .with_lookup(codes.regions)
+        .rows()
+    )
+    needed = [name for name in regional.columns if name in (*rows.columns, *EXTENDED_FEATURES)]
+    scored = features.with_warning_score(materialize_table(regional.selectExpr(*needed)))
     labeled = (
-        codes.encode(scored if keep_zero_rows else cleaning.keep_productive(scored))
+        (scored if keep_zero_rows else cleaning.keep_productive(scored))
+        .transform(codes.crops.attach)
         .transform(features.with_crop_baseline, crop_baselines)
         .transform(features.with_national_share, production)
         .transform(features.with_time_features, features.first_year(production.table))
@@ -101,57 +98,61 @@ def build_history(panel: DataFrame, keep_zero_rows: bool = False) -> History:
     """
     spark = panel.sparkSession
     keyed = cleaning.keyed_rows(panel)
-    by_region, typical = concurrently(spark, lambda: RegionalPanel.of(keyed), lambda: medians(keyed, MEASURES))
-
-    def clean(rows: DataFrame) -> DataFrame:
-        filled = cleaning.fill_missing(rows, typical)
-        return filled if keep_zero_rows else cleaning.drop_zero_pairs(filled)
-
-    def regional_features() -> DataFrame:
-        regional = (
-            by_region.map_rows(clean)
-            .transform(features.with_series_trends, undefined=None)
-            .transform(features.with_anomaly, undefined=None)
-            .with_columns(
-                area_efficiency=ratio("production_kg", "area_ha"), warning_score=features.linear_warning_score()
-            )
-            .rows()
-            .selectExpr(*PANEL.names, "regional_avg_yield", "rolling_yield_3yr", *_MEDIAN_FILLED)
-        )
-        return cleaning.impute_median(materialize_table(regional), _MEDIAN_FILLED)
-
-    filled, (codes, crop_baselines) = concurrently(
-        spark, regional_features, lambda: _codes_and_crop_baselines(clean(keyed))
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return rows if keep_zero_rows else cleaning.drop_zero_pairs(rows)
+
+    by_region, typical, (totals, codes) = concurrently(
+        spark, lambda: RegionalPanel.of(keyed), lambda: medians(keyed, MEASURES), lambda: _totals_and_codes(kept(keyed))
+    )
+    # The totals did not wait for the medians. That matters only if one is 0, as filling then drops more rows.
+    if 0 in (typical["production_kg"], typical["yield_kgha"]):
+        totals, codes = _totals_and_codes(kept(cleaning.fill_missing(keyed, typical)))
+
+    clean = by_region.map_rows(lambda rows: kept(cleaning.fill_missing(rows, typical)))
+    regional, crop_baselines = concurrently(
+        spark,
+        lambda: _regional_model_features(clean, codes),
+        lambda: features.crop_baselines(totals, typical["yield_kgha"]),
     )
     labeled = (
-        codes.encode(filled)
-        .transform(crop_baselines.attach)
+        crop_baselines.attach(regional)
         .withColumn("production_area_ratio", F.expr("area_efficiency"))
         .transform(features.with_risk_label)
     )
     return History(labeled.selectExpr(*HISTORY.names), codes)
 
 
+def _regional_model_features(clean: RegionalPanel, codes: NameCodes) -> DataFrame:
+    derived = (
+        clean.transform(features.with_series_trends, undefined=None)
+        .transform(features.with_anomaly, undefined=None)
+        .with_columns(area_efficiency=ratio("production_kg", "area_ha"), warning_score=features.linear_warning_score())
+        .with_lookup(codes.regions)
+        .rows()
+        .transform(codes.crops.attach)
+    )
+    needed = [name for name in derived.columns if name in HISTORY.names]
+    return cleaning.impute_median(materialize_table(derived.selectExpr(*needed)), _MEDIAN_FILLED)
+
+
 def build_enriched_panel(panel: DataFrame, start_year: int = FIRST_YEAR) -> DataFrame:
     """The panel with the eleven descriptive columns that published extracts of it carry."""
     rows = reported_rows(panel).withColumn("area_was_missing", missing_flag("area_ha"))
 
-    def regional_features() -> DataFrame:
-        return RegionalPanel.of(rows).transform(cleaning.fill_area).transform(features.with_anomaly).rows()
-
     def trend(key: str, name: str) -> Lookup:
         yearly = features.yearly_yield_trend(rows, key)
         return Lookup(yearly.selectExpr(key, "crop_year", f"growth_rate AS {name}"), [key, "crop_year"])
 
     regional, (codes, crop_baselines), *trends = concurrently(
         panel.sparkSession,
-        regional_features,
+        lambda: RegionalPanel.of(rows).transform(cleaning.fill_area).transform(features.with_anomaly),
         lambda: _codes_and_crop_baselines(rows),
         lambda: trend("region_name", "region_growth_rate"),
         lambda: trend("crop_type", "crop_trend"),
     )
-    enriched = features.with_time_features(codes.encode(regional), start_year)
-    for lookup in (crop_baselines, *trends):
+    enriched = features.with_time_features(regional.with_lookup(codes.regions).rows(), start_year)
+    for lookup in (codes.crops, crop_baselines, *trends):
         enriched = lookup.attach(enriched)
     return enriched.selectExpr(
         "record_id",
@@ -171,7 +172,12 @@ def build_enriched_panel(panel: DataFrame, start_year: int = FIRST_YEAR) -> Data
     )
 
 
-def _codes_and_crop_baselines(rows: DataFrame) -> tuple[NameCodes, Lookup]:
-    """Both from one scan of the panel."""
+def _totals_and_codes(rows: DataFrame) -> tuple[DataFrame, NameCodes]:
+    """One scan of the panel serves both dictionaries and the crop baselines."""
     totals = materialize(features.series_totals(rows))
-    return concurrently(rows.sparkSession, lambda: NameCodes.fit(totals), lambda: features.crop_baselines(totals))
+    return totals, NameCodes.fit(totals)
+
+
+def _codes_and_crop_baselines(rows: DataFrame) -> tuple[NameCodes, Lookup]:
+    totals, codes = _totals_and_codes(rows)
+    return codes, features.crop_baselines(totals)

@@ -50,6 +50,18 @@ def test_growth_from_zero_takes_the_median_score_and_a_column_without_values_sta
     assert third.yield_growth_rate is None and third.area_ha is None and third.area_efficiency is None
 
 
+def test_a_median_of_zero_drops_the_filled_rows_and_their_names(spark):
+    zeros = [(number, "B", "Teff", 2000, 1, 0, 0) for number in range(3)]
+    rows = [
+        *zeros,
+        (3, "A", "Oats", 2000, 1, None, None),
+        (4, "A", "Teff", 2000, 1, 0, None),
+        (5, "C", "Teff", 2000, 1, 8, 8),
+    ]
+    history = build_history(table(spark, PANEL, rows)).rows
+    assert tuples(history, "record_id", "region_code", "crop_code", "crop_avg_yield") == [(5, 0, 0, 8)]
+
+
 def test_an_empty_panel_gives_empty_tables(spark):
     empty = table(spark, PANEL, [])
     assert build_history(empty).rows.isEmpty()

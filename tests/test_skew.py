@@ -101,6 +101,16 @@ def test_a_long_series_is_cut_into_blocks_shorter_than_its_window(spark):
     assert tuples(panel.rows(), "record_id", "mean", "odd") == expected
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_a_large_table_of_regions_joins_without_moving_the_panel(spark, capsys):
+    rows = spark.range(ROWS).selectExpr("string(id % 100) AS region_name", "double(id) AS yield_kgha")
+    codes = Lookup(spark.range(100).selectExpr("string(id) AS region_name", "id AS code"), ["region_name"])
+    joined = RegionalPanel.of(rows).transform(features.with_anomaly).with_lookup(codes).rows()
+    plan = plan_of(joined, capsys)
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 2
+    assert joined.where("string(code) = region_name").count() == ROWS
+
+
 def test_regional_features_share_one_shuffle_and_stay_in_the_jvm(harvests, capsys):
     chained = (
         RegionalPanel.of(reported_rows(harvests))
