@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from harvestlens.operators.domains import small_domain
 from harvestlens.operators.encoding import NameCodes
-from harvestlens.operators.lookups import HeavyKeys
-from harvestlens.operators.ordering import first_per_key
+from harvestlens.operators.nearest_year import possible_sources
 from harvestlens.schema import MODEL_FEATURES, PANEL_KEY, RECORD_ID, SERIES_KEY
-from harvestlens.workspace import concurrently, task_count
+from harvestlens.workspace import concurrently
 
 
 def grid_coverage(rows: DataFrame) -> DataFrame:
@@ -52,7 +51,8 @@ def grid_inputs(history: DataFrame, codes: NameCodes, years: Sequence[int]) -> D
     As for a scenario request, the amounts come from the closest year of the series or, for a crop that
     the region never grew, from the closest year of the region.
     """
-    records = _by_region(history.selectExpr("record_id", *SERIES_KEY, *MODEL_FEATURES))
+    sources, tasks = possible_sources(history.selectExpr("record_id", *SERIES_KEY, *MODEL_FEATURES))
+    records = sources.repartition(tasks, "region_name")
     grown = F.collect_set("crop_code").over(Window.partitionBy("region_name"))
     regional = _year_spans(records, ["region_name"], grown=grown).drop("crop_type", "crop_code")
     served = F.filter(_year_list(years), lambda year: year.between(F.col("from_year"), F.col("to_year")))
@@ -64,15 +64,6 @@ def grid_inputs(history: DataFrame, codes: NameCodes, years: Sequence[int]) -> D
     )
 
 
-def _by_region(history: DataFrame) -> DataFrame:
-    """Shuffle by region. An oversized region is first cut down to its first record per crop and year."""
-    heavy = HeavyKeys.find(history, ["region_name"])
-    if heavy:
-        firsts = first_per_key(history.where(heavy.matches()), PANEL_KEY, RECORD_ID)
-        history = history.where(~heavy.matches()).union(firsts)
-    return history.repartition(task_count(history.sparkSession, heavy.row_count - heavy.heavy_rows), "region_name")
-
-
 def _year_spans(records: DataFrame, keys: Sequence[str], **over_all_records: Column) -> DataFrame:
     """The first record of each key and year, with the span `from_year` to `to_year` that it is closest to.
 

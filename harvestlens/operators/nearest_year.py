@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestlens.operators.domains import small_rows
-from harvestlens.operators.lookups import Lookup
+from harvestlens.operators.lookups import HeavyKeys, Lookup
 from harvestlens.operators.ordering import first_per_key
-from harvestlens.schema import PANEL_KEY, SERIES_KEY
+from harvestlens.schema import PANEL_KEY, RECORD_ID, SERIES_KEY
+from harvestlens.workspace import task_count
 
 SOURCE_KEY = ("source_region", "source_crop", "source_year")
 
@@ -36,6 +37,18 @@ def match_nearest_year(
     return located.table.join(chosen, list(SOURCE_KEY))
 
 
+def possible_sources(history: DataFrame) -> tuple[DataFrame, int]:
+    """The history, safe to shuffle by region, and the number of tasks to shuffle it into.
+
+    Only the first record of a key is ever matched, so oversized regions are cut down to those.
+    """
+    heavy = HeavyKeys.find(history, ["region_name"])
+    if heavy:
+        firsts = first_per_key(history.where(heavy.matches()), PANEL_KEY, RECORD_ID)
+        history = history.where(~heavy.matches()).union(firsts)
+    return history, task_count(history.sparkSession, heavy.row_count - heavy.heavy_rows)
+
+
 def _locate(questions: DataFrame, history: DataFrame, anywhere: bool) -> DataFrame:
     """Add the tier and the region, crop and year at which each question's record is to be found."""
     series = history.groupBy(*SERIES_KEY).agg(F.collect_set("crop_year").alias("years"))

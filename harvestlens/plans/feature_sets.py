@@ -13,7 +13,7 @@ from harvestlens.operators.encoding import NameCodes
 from harvestlens.operators.lookups import Lookup
 from harvestlens.operators.quantiles import medians
 from harvestlens.operators.regional_panel import RegionalPanel
-from harvestlens.schema import EXTENDED_FEATURES, HISTORY, MEASURES, RECORD_ID, SERIES_KEY
+from harvestlens.schema import EXTENDED_FEATURES, HISTORY, MEASURES, PANEL_KEY, RECORD_ID, SERIES_KEY
 from harvestlens.workspace import concurrently, materialize, materialize_table
 
 # The model features that can be undefined for a record, and then take their column's median.
@@ -90,6 +90,13 @@ def model_rows(panel: DataFrame) -> DataFrame:
     return cleaning.drop_zero_pairs(cleaning.impute_median(cleaning.keyed_rows(panel), MEASURES))
 
 
+def history_labels(panel: DataFrame) -> DataFrame:
+    """The keys and risk labels of `build_history`, at a fraction of its cost."""
+    anomalies = features.with_anomaly(RegionalPanel.of(model_rows(panel)), undefined=None).rows()
+    narrow = materialize_table(anomalies.select("record_id", *PANEL_KEY, "yield_anomaly"))
+    return features.with_risk_label(cleaning.impute_median(narrow, ["yield_anomaly"]))
+
+
 def build_history(panel: DataFrame, keep_zero_rows: bool = False) -> History:
     """The 15 model features and the risk label of every record of `model_rows`.
 

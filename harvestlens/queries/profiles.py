@@ -7,7 +7,7 @@ from harvestlens.operators import profiling
 from harvestlens.operators.cleaning import keyed_rows, numeric_columns
 from harvestlens.operators.ordering import head
 from harvestlens.operators.quantiles import medians
-from harvestlens.plans.feature_sets import build_extended_features, build_history, labeled_anomalies, model_rows
+from harvestlens.plans.feature_sets import build_extended_features, history_labels, labeled_anomalies, model_rows
 from harvestlens.queries.inputs import harvests, history
 from harvestlens.schema import AMOUNTS, EXTENDED_FEATURES, MEASURES, PANEL_ORDER
 from harvestlens.workspace import concurrently
@@ -67,6 +67,6 @@ def input_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance of the 30-feature job before and after it drops rows, and that of the history."""
     panel = harvests(spark, data_dir)
-    extended, model = concurrently(spark, lambda: labeled_anomalies(panel), lambda: build_history(panel).rows)
+    extended, model = concurrently(spark, lambda: labeled_anomalies(panel), lambda: history_labels(panel))
     counted = profiling.label_distribution(extended, extended_all="true", extended_kept="production_kg > 0")
     return counted.union(profiling.label_distribution(model, model="true"))

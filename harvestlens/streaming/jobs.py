@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from harvestlens.models.ensemble import Ensemble
 from harvestlens.operators.features import regional_baselines
+from harvestlens.operators.nearest_year import possible_sources
 from harvestlens.operators.ordering import first_per_key
 from harvestlens.operators.requests import accepted, screen_scenarios
 from harvestlens.operators.revisions import alert_baselines, new_reports, shortfalls
 from harvestlens.plans.feature_sets import History, reported_rows
 from harvestlens.plans.serving_jobs import scenario_answers
-from harvestlens.schema import PANEL_KEY, RECORD_ID, SCENARIO_REQUESTS
+from harvestlens.schema import SCENARIO_REQUESTS
 from harvestlens.sources import workbooks
 from harvestlens.sources.stored_panel import StoredPanel
 from harvestlens.streaming.feeds import first_deliveries, start, write_batch
@@ -93,8 +94,7 @@ def answer_scenarios(
     What was asked is logged in `requests`.
     """
     spark = requests.sparkSession
-    # Only the first record of a key can be a request's source, so no region is large after this.
-    shards = RegionShards(first_per_key(history.rows, PANEL_KEY, RECORD_ID), history.rows.count())
+    shards = RegionShards(*possible_sources(history.rows))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         # The stream's own session plans without adaptive execution, so the caller's reads the log back.

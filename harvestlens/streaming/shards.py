@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlens.operators.domains import MAX_DOMAIN, small_domain
-from harvestlens.workspace import MAX_TASK_ROWS, materialize_table
+from harvestlens.workspace import materialize_table
 
 
 class RegionShards:
     """Rows partitioned on disk by a hash of their region. No region should outgrow a shard."""
 
-    def __init__(self, rows: DataFrame, expected_rows: int, rows_per_shard: int = MAX_TASK_ROWS):
-        shards = min(1 + expected_rows // rows_per_shard, MAX_DOMAIN)
-        self._shard = F.expr(f"pmod(xxhash64(region_name), {shards}) AS shard")
-        self._table = materialize_table(rows.select("*", self._shard).hint("rebalance", "shard"), ["shard"])
+    def __init__(self, rows: DataFrame, shards: int):
+        shards = min(shards, MAX_DOMAIN)
+        self._shard = F.expr(f"pmod(hash(region_name), {shards}) AS shard")
+        self._table = materialize_table(rows.repartition(shards, "region_name").select("*", self._shard), ["shard"])
 
     def covering(self, asked: DataFrame) -> DataFrame:
         """All rows of the regions in `asked`, and of those that share a shard with them."""

@@ -81,7 +81,7 @@ def test_each_shortfall_alerts_once(spark, harvests, data_dir, tmp_path, deliver
 
 def test_a_batch_reads_only_the_shards_of_its_regions(spark):
     rows = spark.range(1000).selectExpr("string(id % 100) AS region_name", "id")
-    shards, asked = RegionShards(rows, 1000, rows_per_shard=50), rows.where("region_name IN ('7', '8')")
+    shards, asked = RegionShards(rows, 20), rows.where("region_name IN ('7', '8')")
     assert set(tuples(asked)) <= set(tuples(shards.covering(asked)))
     assert shards.covering(asked).count() < 300
     assert shards.covering(rows.limit(0)).isEmpty()
