@@ -9,6 +9,8 @@ from harvestlens.functions.numeric import finite, sql_double
 
 # Yield anomalies, in standard deviations, below which a harvest is at medium and at high risk.
 ANOMALY_CUTS = (-0.5, -1.5)
+# An anomaly that misses a cut by less than this lies on it, and differs only by rounding.
+CUT_TOLERANCE = 5e-13
 # Mean classes from which a region is at medium and at high risk.
 CATEGORY_CUTS = (0.5, 1.5)
 
@@ -26,8 +28,8 @@ LINEAR_WEIGHTS = {"yield_anomaly": -0.4, "yield_growth_rate": -0.3, "rolling_yie
 
 
 def risk_label(anomaly: str, cuts: tuple[float, float] = ANOMALY_CUTS) -> Column:
-    """The class of a yield anomaly. A missing anomaly is treated as high risk."""
-    medium, high = map(sql_double, cuts)
+    """The class of a yield anomaly. One on a cut gets the lower risk, and a missing one the highest."""
+    medium, high = (sql_double(cut - CUT_TOLERANCE) for cut in cuts)
     return F.expr(
         f"CASE WHEN isnan({anomaly}) THEN 2 WHEN {anomaly} >= {medium} THEN 0"
         f" WHEN {anomaly} >= {high} THEN 1 ELSE 2 END"

@@ -34,5 +34,6 @@ filled AS (
            coalesce(warning_score, median(warning_score) OVER ()) AS warning_score
     FROM derived
 )
-SELECT *, CASE WHEN yield_anomaly >= -0.5 THEN 0 WHEN yield_anomaly >= -1.5 THEN 1 ELSE 2 END AS risk_label
+SELECT *, CASE WHEN round(yield_anomaly, 12) >= -0.5 THEN 0
+            WHEN round(yield_anomaly, 12) >= -1.5 THEN 1 ELSE 2 END AS risk_label
 FROM filled

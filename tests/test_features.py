@@ -3,8 +3,10 @@
 import pytest
 
 from harvestlens.operators import cleaning
+from harvestlens.operators.revisions import alert_baselines, shortfalls
 from harvestlens.plans.feature_sets import build_extended_features, build_history
 from harvestlens.schema import PANEL, SchemaError
+from harvestlens.session import MAX_GROUP_ROWS
 from tests.building import table, tuples
 
 EIGHT_ROWS = [
@@ -85,3 +87,19 @@ def test_strict_encoding_fails_on_an_unknown_name(spark, history):
 def test_medians_fill_all_numeric_columns(spark):
     rows = table(spark, "name string, x double", [("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", None)])
     assert tuples(cleaning.impute_median(rows, cleaning.numeric_columns(rows)))[-1] == ("e", 2.5)
+
+
+@pytest.mark.parametrize("max_group_rows", [1000, 3])
+def test_an_anomaly_exactly_on_a_cut_gets_the_lower_risk_in_any_order(spark, max_group_rows):
+    rows = [
+        (4 * place + year, f"R{place}", "Teff", year, 1, 1, 1662.23 * (year == place))
+        for place in range(4)
+        for year in range(4)
+    ]
+    panel = table(spark, PANEL, rows)
+    spark.conf.set(MAX_GROUP_ROWS, max_group_rows)
+    try:
+        assert tuples(build_history(panel).rows, "risk_label") == [(0,)] * 16
+        assert shortfalls(panel.selectExpr("*", "record_id AS revision_id"), alert_baselines(panel)).isEmpty()
+    finally:
+        spark.conf.unset(MAX_GROUP_ROWS)
