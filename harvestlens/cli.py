@@ -17,7 +17,7 @@ from harvestlens.sources.panels import read_panel
 from harvestlens.sources.stored_panel import StoredPanel
 from harvestlens.sources.tables import write_table
 from harvestlens.streaming import jobs as streams
-from harvestlens.streaming.feeds import watch_files, watch_table
+from harvestlens.streaming.feeds import watch_table
 
 _OPTIONS = {
     "output": {"help": "folder below which the results are written"},
@@ -116,7 +116,7 @@ def report(
 
 def watch_workbooks(spark: SparkSession, inbox: str, output: str, every: str | None = None) -> None:
     """Load workbooks as they are uploaded."""
-    streams.ingest_workbooks(watch_files(spark, inbox), output, every).awaitTermination()
+    streams.ingest_workbook_folder(spark, inbox, output, every).awaitTermination()
 
 
 def watch_revisions(spark: SparkSession, inbox: str, panel: str, output: str, every: str | None = None) -> None:

@@ -16,7 +16,7 @@ from harvestlens.workspace import concurrently, materialize
 
 def ingest_workbooks(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Load a folder of workbooks into the table `panel`, and list unusable ones in `quarantine/files`."""
-    unpacked = materialize(workbooks.unpack_workbooks(read_files(spark, input_dir)))
+    unpacked = materialize(workbooks.unpack_workbooks(read_files(spark, input_dir, "xlsx")))
     panel, _ = concurrently(
         spark,
         lambda: write_table(workbooks.typed_rows(unpacked), f"{output_dir}/panel"),

@@ -14,7 +14,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def read_boundary_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder as text, which is null where a file is not UTF-8."""
-    return read_files(spark, folder).selectExpr(
+    return read_files(spark, folder, "geojson").selectExpr(
         "file_id AS boundary_file_id", "file_name", "try_validate_utf8(string(file_bytes)) AS geojson"
     )
 

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from harvestlens.sources.folders import BINARY_FILES, identify_files
-
 FILES_PER_BATCH = 1000
 
 
@@ -16,19 +14,13 @@ def watch_table(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
-    return _watch(spark, folder, "parquet", schema, files_per_batch)
-
-
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The files that appear in a folder, as `file_id`, `file_name` and `file_bytes`."""
-    return identify_files(_watch(spark, folder, "binaryFile", BINARY_FILES, files_per_batch))
+    # By default, Spark would skip a file whose time stamp is a week older than the newest one's.
+    return spark.readStream.load(folder, "parquet", schema, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def _watch(
-    spark: SparkSession, folder: str, file_format: str, schema: StructType | str, files_per_batch: int
-) -> DataFrame:
-    # By default, Spark would skip a file whose time stamp is a week older than the newest one's.
-    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def ticks(spark: SparkSession) -> DataFrame:
+    """One row for each trigger, for a job that finds its own input."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

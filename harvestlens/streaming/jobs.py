@@ -5,6 +5,8 @@ rows. None sets a watermark, because reports come years late and must still coun
 for the meaning of `every`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,8 +21,9 @@ from harvestlens.plans.feature_sets import History, reported_rows
 from harvestlens.plans.serving_jobs import scenario_answers
 from harvestlens.schema import SCENARIO_REQUESTS
 from harvestlens.sources import workbooks
+from harvestlens.sources.folders import entries, list_files, load_files
 from harvestlens.sources.stored_panel import StoredPanel
-from harvestlens.streaming.feeds import first_deliveries, start, write_batch
+from harvestlens.streaming.feeds import first_deliveries, start, ticks, write_batch
 from harvestlens.streaming.shards import RegionShards
 from harvestlens.workspace import concurrently, materialize
 
@@ -30,16 +33,34 @@ COMPACT_ABOVE_SHARE = 0.2
 
 def ingest_workbooks(uploads: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append the typed rows of uploaded workbooks to `panel`, and unusable files to `quarantine/files`."""
+    return start(uploads, partial(_append_workbooks, output_dir), f"{output_dir}/progress/panel", every)
 
-    def ingest(files: DataFrame, batch_id: int) -> None:
-        unpacked = materialize(workbooks.unpack_workbooks(files))
-        concurrently(
-            files.sparkSession,
-            lambda: write_batch(workbooks.typed_rows(unpacked), f"{output_dir}/panel", batch_id),
-            lambda: write_batch(workbooks.unusable_workbooks(unpacked), f"{output_dir}/quarantine/files", batch_id),
-        )
 
-    return start(uploads, ingest, f"{output_dir}/progress/panel", every)
+def ingest_workbook_folder(
+    spark: SparkSession, inbox: str, output_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Like `ingest_workbooks`, for every file that appears at any depth of a folder. `seen_files` logs their names."""
+    log = f"{output_dir}/seen_files"
+
+    def ingest_new(_tick: DataFrame, batch_id: int) -> None:
+        names = list_files(spark, inbox)
+        if entries(spark, log):
+            seen = spark.read.schema("file_name string, batch_id bigint").parquet(log)
+            names = names.join(seen.where(f"batch_id < {batch_id}"), "file_name", "left_anti")
+        if not (new := materialize(names)).isEmpty():
+            _append_workbooks(output_dir, load_files(new, inbox, "xlsx"), batch_id)
+            write_batch(new, log, batch_id)
+
+    return start(ticks(spark), ingest_new, f"{output_dir}/progress/folder", every)
+
+
+def _append_workbooks(output_dir: str, files: DataFrame, batch_id: int) -> None:
+    unpacked = materialize(workbooks.unpack_workbooks(files))
+    concurrently(
+        files.sparkSession,
+        lambda: write_batch(workbooks.typed_rows(unpacked), f"{output_dir}/panel", batch_id),
+        lambda: write_batch(workbooks.unusable_workbooks(unpacked), f"{output_dir}/quarantine/files", batch_id),
+    )
 
 
 def merge_revisions(revisions: DataFrame, stored: StoredPanel, every: str | None = None) -> StreamingQuery:

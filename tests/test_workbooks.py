@@ -1,6 +1,7 @@
 """All workbooks here, the deliberately damaged ones too, are made up for the tests."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from harvestlens.plans.feature_jobs import label_workbooks
 from harvestlens.plans.ingest_jobs import ingest_workbooks
@@ -8,6 +9,7 @@ from harvestlens.queries import panel, sql
 from harvestlens.schema import EXTENDED_FEATURES, PANEL, WORKBOOKS
 from harvestlens.sources import workbooks
 from harvestlens.sources.csv_files import read_csv
+from harvestlens.streaming import feeds, jobs
 from tests.building import HEADERS, RawCell, arrow_table, plain_workbook, sheet, table, tuples, workbook
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_features import EIGHT_ROWS
@@ -111,3 +113,46 @@ def test_workbooks_become_one_labeled_table(spark, tmp_path):
     assert read_csv(
         spark, str(tmp_path / "out/reports/label_counts")
     ).groupBy().sum("record_count").first()[0] == len(expected)
+
+
+def upload(folder, files):
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
+AWKWARD_NAMES = ["_b.xlsx", ".c.xlsx", "north/_far/d.xlsx", "day=1/x.xlsx", "day=2/x.xlsx", "7.xlsx", "old/7.xlsx"]
+AWKWARD_UPLOADS = {name: plain_workbook([[name, *GOOD_ROW[1:]]]) for name in AWKWARD_NAMES}
+
+
+def assert_each_file_counts_once(spark, output, unusable):
+    loaded = tuples(spark.read.parquet(f"{output}/panel"), "region_name", "file_id")
+    assert [name for name, _ in loaded] == sorted(AWKWARD_NAMES)
+    assert len({file_id for _, file_id in loaded}) == len(AWKWARD_NAMES)
+    assert [name for (name,) in tuples(spark.read.parquet(f"{output}/quarantine/files"), "file_name")] == unusable
+
+
+def test_no_name_depth_or_size_hides_a_file(spark, tmp_path):
+    upload(tmp_path / "in", AWKWARD_UPLOADS | {"north/_empty.xlsx": b""})
+    ingest_workbooks(spark, str(tmp_path / "in"), str(tmp_path))
+    assert_each_file_counts_once(spark, tmp_path, ["north/_empty.xlsx"])
+
+
+def test_a_watched_folder_hides_no_file_either_and_resumes_after_a_failure(spark, tmp_path, monkeypatch):
+    def watch():
+        jobs.ingest_workbook_folder(spark, str(tmp_path / "in"), str(tmp_path)).awaitTermination()
+
+    def write_and_fail(rows, table, batch_id):
+        feeds.write_batch(rows, table, batch_id)
+        if table.endswith("seen_files"):
+            raise RuntimeError("stopped before the batch was committed")
+
+    upload(tmp_path / "in", dict(list(AWKWARD_UPLOADS.items())[:4]) | {"empty.xlsx": b""})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
+        patch.setattr(jobs, "write_batch", write_and_fail)
+        watch()
+    watch()
+    upload(tmp_path / "in", AWKWARD_UPLOADS | {"north/_empty.xlsx": b""})
+    for _ in range(2):
+        watch()
+    assert_each_file_counts_once(spark, tmp_path, ["empty.xlsx", "north/_empty.xlsx"])
