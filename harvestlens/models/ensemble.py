@@ -11,15 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.schema import MODEL_FEATURES, RISK_CLASSES, TREE_NODES, require_layout
+from harvestlens.session import MAX_MODEL_NODES, max_model_nodes
 
 BOOSTED = "boosted"
 FOREST = "forest"
 LEAF = -1
 
-# A model is sent to every task. Its size follows from its settings, not from the data: 200 trees of
-# depth 10 have at most 409,400 nodes.
-MAX_NODES = 2_000_000
-
 _SMALL_TREE_NODES = 256
 _SCORES = [f"score_{risk_class}" for risk_class in RISK_CLASSES]
 
@@ -127,9 +124,10 @@ def load_models(
     """The named models of a node table, with their trees in boosting order."""
     require_layout(nodes, TREE_NODES, "the node table")
     wanted = nodes.where(F.col("model_name").isin(list(names))).selectExpr(*TREE_NODES.names)
-    table = wanted.limit(MAX_NODES + 1).toArrow().to_pandas()
-    if len(table) > MAX_NODES:
-        raise ModelError(f"the models have more than {MAX_NODES} nodes, too many to send to every task")
+    limit = max_model_nodes(nodes.sparkSession)
+    table = wanted.limit(limit + 1).toArrow().to_pandas()
+    if len(table) > limit:
+        raise ModelError(f"the models have more than {limit} nodes to send to every task; see {MAX_MODEL_NODES}")
     if absent := set(names) - set(table.model_name):
         raise ModelError(f"the node table holds no model named {', '.join(sorted(absent))}")
     numbers = {"leaf": LEAF} | {feature: number for number, feature in enumerate(features)}

@@ -9,35 +9,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlens.operators.domains import small_domain
 from harvestlens.operators.encoding import NameCodes
+from harvestlens.operators.lookups import Lookup
 from harvestlens.operators.nearest_year import possible_sources
+from harvestlens.operators.ordering import with_position
 from harvestlens.schema import MODEL_FEATURES, PANEL_KEY, RECORD_ID, SERIES_KEY
-from harvestlens.workspace import concurrently
+from harvestlens.workspace import concurrently, materialize
 
 
 def grid_coverage(rows: DataFrame) -> DataFrame:
     """Per combination: its `record_count`, and whether the region grew the crop in any year."""
+    counts = materialize(rows.groupBy(*PANEL_KEY).count())
     crops, years = concurrently(
-        rows.sparkSession, lambda: small_domain(rows, "crop_type"), lambda: small_domain(rows, "crop_year")
+        rows.sparkSession, lambda: _dictionary(counts, "crop_type"), lambda: _dictionary(counts, "crop_year")
     )
-    return (
-        rows.groupBy(*PANEL_KEY)
-        .count()
-        .repartition("region_name")
-        .groupBy(*SERIES_KEY)
-        .agg(F.expr("map_from_entries(collect_list(struct(crop_year, count))) AS by_year"))
-        .groupBy("region_name")
-        .agg(F.expr("map_from_entries(collect_list(struct(crop_type, by_year))) AS by_crop"))
-        .withColumn("crop_type", F.explode(F.lit(crops).cast("array<string>")))
-        .selectExpr(*SERIES_KEY, "by_crop[crop_type] AS by_year")
-        .withColumn("crop_year", F.explode(_year_list(years)))
-        .selectExpr(
-            *PANEL_KEY, "coalesce(by_year[crop_year], 0) AS record_count", "by_year IS NOT NULL AS pair_observed"
-        )
+    series = counts.groupBy(*SERIES_KEY).agg(F.expr("map_from_entries(collect_list((crop_year, count))) AS by_year"))
+    pairs = _with_every(counts.select("region_name").distinct(), crops).join(series, list(SERIES_KEY), "left")
+    return _with_every(pairs, years).selectExpr(
+        *PANEL_KEY, "coalesce(by_year[crop_year], 0) AS record_count", "by_year IS NOT NULL AS pair_observed"
     )
 
 
+def _dictionary(rows: DataFrame, column: str) -> Lookup:
+    return Lookup(with_position(rows.select(column).distinct(), [column], "_code"), ["_code"])
+
+
+def _with_every(rows: DataFrame, values: Lookup) -> DataFrame:
+    repeated = rows.selectExpr("*", f"explode(sequence(0L, {max(values.row_count - 1, 0)}L)) AS _code")
+    return values.attach(repeated, "inner").drop("_code")
+
+
 def with_every_crop(rows: DataFrame, codes: NameCodes, except_codes: str = "array()") -> DataFrame:
     """Repeat each row for every known crop, but for those in the array expression `except_codes`."""
     crop_codes = f"array_except(sequence(0, {max(codes.crops.row_count - 1, 0)}), {except_codes})"

@@ -5,7 +5,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, IntegralType, NumericType, StringType
 
@@ -13,46 +13,50 @@ from harvestlens.functions.numeric import quoted
 from harvestlens.session import max_broadcast_bytes, max_group_rows, shuffle_partitions
 from harvestlens.workspace import materialize
 
-# Only the largest keys are listed. Any other holds less than a ten-thousandth of the rows, and is
-# processed in full like a light one.
-MAX_HEAVY_KEYS = 10_000
+_HEAVY_KEY_BYTES = 32
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The keys with too many rows for one task, known by their hashes, and the number of all rows.
+    """A table of all keys with too many rows for one task, known by their hashes, and figures on them.
 
     A light key that shares a hash with a heavy one is merely treated as heavy too.
     """
 
     keys: Sequence[str]
-    rows_by_hash: dict[int, int]
+    table: DataFrame
+    key_count: int
+    heavy_rows: int
+    largest: int
     row_count: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HeavyKeys":
-        counts = dict(
-            rows.select(F.xxhash64(*keys).alias("key_hash"))
-            .rollup("key_hash")
-            .count()
-            .where(f"key_hash IS NULL OR count > {max_group_rows(rows.sparkSession)}")
-            .orderBy(F.desc("count"), "key_hash")
-            .limit(MAX_HEAVY_KEYS + 1)
-            .collect()
-        )
-        row_count = counts.pop(None, 0)
-        return cls(keys, counts, row_count)
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.count("*").alias("_key_rows"))
+        heavy = f"_key_rows > {max_group_rows(rows.sparkSession)}"
+        wanted = f"count_if({heavy})", f"sum(_key_rows) FILTER (WHERE {heavy})", "max(_key_rows)", "sum(_key_rows)"
+        figures = [figure or 0 for figure in sizes.selectExpr(*wanted).collect()[0]]
+        return cls(keys, materialize(sizes.where(heavy)) if figures[0] else sizes.limit(0), *figures)
 
     def __bool__(self) -> bool:
-        return bool(self.rows_by_hash)
+        return self.key_count > 0
 
     @property
-    def heavy_rows(self) -> int:
-        return sum(self.rows_by_hash.values())
+    def salts(self) -> int:
+        """Over how many tasks the largest key should be dealt."""
+        spark = self.table.sparkSession
+        return min(math.ceil(4 * self.largest / max_group_rows(spark)), 4 * shuffle_partitions(spark))
 
-    def matches(self) -> Column:
-        hashes = ", ".join(f"{key_hash}L" for key_hash in sorted(self.rows_by_hash))
-        return F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({hashes})" if hashes else "false")
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of light keys, and those of heavy ones if there are any."""
+        return (self.join(rows, "left_anti"), self.join(rows, "left_semi")) if self else (rows, None)
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join the table, with its `_key_rows`: by broadcast if it is small, else with every key salted."""
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
+        if self.key_count * _HEAVY_KEY_BYTES <= max_broadcast_bytes(rows.sparkSession):
+            return hashed.join(F.broadcast(self.table), "_key_hash", how).drop("_key_hash")
+        return _salted_join(hashed, self.table, ["_key_hash"], F.lit(self.salts), how).drop("_key_hash")
 
 
 class Lookup:
@@ -63,11 +67,10 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = materialize(table)
         row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
-        self.row_count, self.size_bytes = self.table.selectExpr(
-            "count(*)", f"coalesce(sum(16L + {row_bytes}), 0)"
-        ).collect()[0]
+        measures, measured = ("count(*) AS rows", f"coalesce(sum(16L + {row_bytes}), 0) AS bytes"), Observation()
+        self.table = materialize(table.observe(measured, *map(F.expr, measures)))
+        self.row_count, self.size_bytes = measured.get["rows"], measured.get["bytes"]
 
     @property
     def is_small(self) -> bool:
@@ -98,15 +101,11 @@ class Lookup:
 
     def _attach_salted(self, rows: DataFrame, heavy: HeavyKeys, how: str) -> DataFrame:
         """Deal the rows of heavy keys over many tasks, each with a copy of their table row."""
-        salts = math.ceil(4 * max(heavy.rows_by_hash.values()) / max_group_rows(rows.sparkSession))
-        copies = F.when(heavy.matches(), min(salts, 4 * shuffle_partitions(rows.sparkSession))).otherwise(1)
-        # A task that is run again must deal its rows alike, and sums of doubles can differ by a bit.
-        stable = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)]
-        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*self.keys, *stable), copies))
         # Equal keys hash alike only if their types are equal too.
         table = self.table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys})
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
-        return _shuffle_join(dealt, copied, [*self.keys, "_salt"], how).drop("_salt")
+        copies = F.when(F.isnotnull("_key_rows"), heavy.salts).otherwise(1)
+        joined = _salted_join(heavy.join(rows, "left"), heavy.join(table, "left"), self.keys, copies, how)
+        return joined.drop("_key_rows")
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -119,6 +118,14 @@ def group_lookup(rows: DataFrame, keys: Sequence[str], **aggregates: Column) ->
     return Lookup(rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items())), keys)
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], copies: Column, how: str) -> DataFrame:
+    # A task that is run again must deal its rows alike, and sums of doubles can differ by a bit.
+    stable = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)]
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*keys, *stable), copies))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
+    return _shuffle_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def _shuffle_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Showing Spark that the keys are unique lets it skip the join for readers that use none of its columns."""
     return rows.join(table.dropDuplicates(keys).hint("merge"), keys, how)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestlens.operators.domains import small_rows
-from harvestlens.operators.lookups import HeavyKeys, Lookup
+from harvestlens.operators.lookups import HeavyKeys, Lookup, attach
 from harvestlens.operators.ordering import first_per_key
 from harvestlens.schema import PANEL_KEY, RECORD_ID, SERIES_KEY
 from harvestlens.workspace import task_count
@@ -34,7 +34,8 @@ def match_nearest_year(
     located = Lookup(_locate(questions.where("crop_year IS NOT NULL"), history, anywhere), SOURCE_KEY)
     records = history.select("record_id", *PANEL_KEY, *columns).toDF("source_record_id", *SOURCE_KEY, *columns)
     chosen = first_per_key(located.attach(records, "left_semi"), SOURCE_KEY, ["source_record_id"])
-    return located.table.join(chosen, list(SOURCE_KEY))
+    # Any number of questions can lead to one record, as all those about unknown regions do.
+    return attach(located.table, chosen, SOURCE_KEY, "inner")
 
 
 def possible_sources(history: DataFrame) -> tuple[DataFrame, int]:
@@ -44,8 +45,8 @@ def possible_sources(history: DataFrame) -> tuple[DataFrame, int]:
     """
     heavy = HeavyKeys.find(history, ["region_name"])
     if heavy:
-        firsts = first_per_key(history.where(heavy.matches()), PANEL_KEY, RECORD_ID)
-        history = history.where(~heavy.matches()).union(firsts)
+        ordinary, oversized = heavy.split(history)
+        history = ordinary.union(first_per_key(oversized, PANEL_KEY, RECORD_ID))
     return history, task_count(history.sparkSession, heavy.row_count - heavy.heavy_rows)
 
 
@@ -55,7 +56,7 @@ def _locate(questions: DataFrame, history: DataFrame, anywhere: bool) -> DataFra
     regions = series.groupBy("region_name").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("_region"))
     last_resort = _first_series_of_each_year(series) if anywhere else F.lit(None)
     tiered = (
-        questions.join(regions, "region_name", "left")
+        attach(questions, regions, ["region_name"])
         .withColumn("_own", F.expr("filter(_region, series -> series.crop_type = crop_type)"))
         .withColumn("_panel", last_resort.cast(_CALENDARS))
         .selectExpr(

@@ -15,7 +15,7 @@ from harvestlens.operators.lookups import HeavyKeys, Lookup, attach, group_looku
 from harvestlens.operators.ordering import with_position
 from harvestlens.schema import RECORD_ID, SERIES_KEY
 from harvestlens.session import max_group_rows
-from harvestlens.workspace import task_count
+from harvestlens.workspace import materialize_table, task_count
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,9 @@ class RegionalPanel:
     def of(cls, rows: DataFrame, row_id: Sequence[str] = RECORD_ID) -> "RegionalPanel":
         heavy = HeavyKeys.find(rows, ["region_name"])
         tasks = task_count(rows.sparkSession, heavy.row_count - heavy.heavy_rows)
-        ordinary = rows.where(~heavy.matches()).repartition(tasks, "region_name")
-        oversized = rows.where(heavy.matches()) if heavy else None
-        return cls(ordinary, oversized, tasks, task_count(rows.sparkSession, heavy.heavy_rows), row_id)
+        ordinary, oversized = heavy.split(rows)
+        oversized_tasks = task_count(rows.sparkSession, heavy.heavy_rows)
+        return cls(ordinary.repartition(tasks, "region_name"), oversized, tasks, oversized_tasks, row_id)
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
@@ -102,7 +102,8 @@ class RegionalPanel:
         counts = running_counts or {}
         return self._routed(
             lambda rows: _along(rows, Window.partitionBy(*SERIES_KEY).orderBy(*order), trailing, counts),
-            lambda rows: _along_blocks(rows, order, trailing, counts, self.oversized_tasks),
+            # Each later aggregate reads these rows, and would otherwise repeat their shuffle and windows.
+            lambda rows: materialize_table(_along_blocks(rows, order, trailing, counts, self.oversized_tasks)),
         )
 
     def _routed(

@@ -1,4 +1,4 @@
-"""The Spark session that the jobs are tuned for, and the library's own two settings."""
+"""The Spark session that the jobs are tuned for, and the library's own settings."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.harvestlens.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.harvestlens.maxBroadcastBytes"
+MAX_MODEL_NODES = "spark.harvestlens.maxModelNodes"
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,5 +59,10 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def max_model_nodes(spark: SparkSession) -> int:
+    """The size up to which models are sent to every task. 200 trees of depth 10 have at most 409,400 nodes."""
+    return int(spark.conf.get(MAX_MODEL_NODES, "2000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

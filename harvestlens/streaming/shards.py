@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlens.operators.domains import MAX_DOMAIN, small_domain
 from harvestlens.workspace import materialize_table
 
 
@@ -11,11 +10,10 @@ class RegionShards:
     """Rows partitioned on disk by a hash of their region. No region should outgrow a shard."""
 
     def __init__(self, rows: DataFrame, shards: int):
-        shards = min(shards, MAX_DOMAIN)
         self._shard = F.expr(f"pmod(hash(region_name), {shards}) AS shard")
         self._table = materialize_table(rows.repartition(shards, "region_name").select("*", self._shard), ["shard"])
 
     def covering(self, asked: DataFrame) -> DataFrame:
         """All rows of the regions in `asked`, and of those that share a shard with them."""
-        needed = ", ".join(map(str, small_domain(asked.select(self._shard), "shard")))
+        needed = ", ".join(str(shard) for (shard,) in asked.select(self._shard).distinct().collect())
         return self._table.where(f"shard IN ({needed})" if needed else "false").drop("shard")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from harvestlens.operators import features
 from harvestlens.operators.lookups import HeavyKeys, Lookup, attach
+from harvestlens.operators.nearest_year import match_nearest_year
 from harvestlens.operators.ordering import first_per_key, rows_at, with_group_position, with_position
 from harvestlens.operators.regional_panel import RegionalPanel, rolling_mean
 from harvestlens.plans.feature_sets import reported_rows
-from harvestlens.session import MAX_BROADCAST_BYTES
+from harvestlens.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.building import tuples
 
 ROWS = 3000
@@ -39,7 +40,27 @@ def plan_of(rows, capsys):
 def test_heavy_keys_are_found(skewed):
     heavy = HeavyKeys.find(skewed, ["key"])
     assert (heavy.row_count, heavy.heavy_rows) == (ROWS, skewed.where("key = 0").count())
-    assert tuples(skewed.where(heavy.matches()).select("key").distinct()) == [(0,)]
+    assert tuples(heavy.split(skewed)[1].select("key").distinct()) == [(0,)]
+
+
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**7])
+def test_every_heavy_key_is_split_off_however_many_there_are(spark, max_broadcast_bytes):
+    spark.conf.set(MAX_GROUP_ROWS, 1)
+    spark.conf.set(MAX_BROADCAST_BYTES, max_broadcast_bytes)
+    rows = spark.range(31_000).selectExpr("id", "id % 16000 AS key")
+    light, heavy = HeavyKeys.find(rows, ["key"]).split(rows)
+    assert (light.count(), heavy.count()) == (1000, 30_000)
+
+
+@pytest.mark.usefixtures("tight_limits", "uncoalesced")
+def test_questions_about_unknown_regions_do_not_meet_in_one_task(spark):
+    keys = "'Teff' AS crop_type", "2000 AS crop_year"
+    panel = spark.range(2 * ROWS // 3).selectExpr("id AS record_id", "string(id) AS region_name", *keys)
+    matched = match_nearest_year(spark.range(ROWS).selectExpr("string(id) AS region_name", *keys), panel, anywhere=True)
+    placed = matched.select("tier", "source_record_id", F.spark_partition_id().alias("task")).toArrow().to_pandas()
+    assert len(placed) == ROWS and (placed.tier == "panel").sum() == ROWS / 3
+    assert placed.task.value_counts().max() < ROWS / 4
 
 
 @pytest.mark.usefixtures("tight_limits")
@@ -61,7 +82,7 @@ def test_only_a_measured_small_table_is_broadcast(spark, skewed, capsys):
     assert lookup.size_bytes > 10_000
     for limit, expected in ((lookup.size_bytes, True), (lookup.size_bytes - 1, False)):
         spark.conf.set(MAX_BROADCAST_BYTES, str(limit))
-        assert ("BroadcastHashJoin" in plan_of(lookup.attach(skewed), capsys)) == expected
+        assert ("BroadcastHashJoin [key" in plan_of(lookup.attach(skewed), capsys)) == expected
 
 
 @pytest.mark.usefixtures("tight_limits")
