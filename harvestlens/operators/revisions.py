@@ -38,6 +38,14 @@ def merge_versions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     return newest_versions(contested).unionByName(stored.join(revised, "record_id", "left_anti"))
 
 
+def winning_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The newest revision of each record, if it is newer than the record's stored version."""
+    rank = "struct(revised_at, revision_id)"
+    held = stored.where("revision_id IS NOT NULL").selectExpr("record_id", f"{rank} AS _held")
+    contested = newest_versions(revisions).join(held, "record_id", "left")
+    return contested.where(f"_held IS NULL OR {rank} > _held").selectExpr(*REVISIONS.names)
+
+
 def live_records(versions: DataFrame) -> DataFrame:
     """The records that are not withdrawn, with the `revision_id` that decided each."""
     return versions.where("NOT withdrawn").selectExpr(*PANEL.names, "revision_id")

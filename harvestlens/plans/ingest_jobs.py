@@ -9,7 +9,7 @@ from harvestlens.schema import PANEL_ORDER, SHEET_COLUMNS
 from harvestlens.sources import boundaries, workbooks
 from harvestlens.sources.csv_files import write_csv
 from harvestlens.sources.folders import read_files
-from harvestlens.sources.stored_panel import StoredPanel
+from harvestlens.sources.stored_panel import COMPACT_ABOVE_SHARE, StoredPanel
 from harvestlens.sources.tables import write_table
 from harvestlens.workspace import concurrently, materialize
 
@@ -44,8 +44,8 @@ def report_key_violations(panel: DataFrame, output_dir: str) -> DataFrame:
 def merge_revisions(panel: DataFrame, revisions: DataFrame, output_dir: str) -> DataFrame:
     """Revise `stored_panel`, which starts from `panel` on the first run, and return its records."""
     stored = StoredPanel.open_or_create(panel, f"{output_dir}/stored_panel")
-    stored.apply(revisions)
-    stored.compact()
+    stored.apply_new(revisions)
+    stored.compact(COMPACT_ABOVE_SHARE)
     return stored.rows()
 
 

@@ -3,31 +3,40 @@
 Rewriting the whole panel for each batch would cost far more than the batch. So revisions are appended
 beside a snapshot and merged on reading, until `compact` folds them into the next snapshot. Merging
 ignores repeats, which makes it safe to apply a batch again after a failure. There must be one writer
-at a time. Old generations are left for the owner of the folder to expire.
+at a time. A writer expires the generations that it made itself, all but the newest two; those of
+earlier runs are left for the owner of the folder.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestlens.operators.revisions import live_records, merge_versions, newest_versions, original_versions
+from harvestlens.operators.revisions import (
+    live_records,
+    merge_versions,
+    newest_versions,
+    original_versions,
+    winning_revisions,
+)
 from harvestlens.schema import REVISIONS
-from harvestlens.sources.folders import entries, is_complete, size_in_bytes
+from harvestlens.sources.folders import OwnFolders, entries, is_complete, size_in_bytes
+from harvestlens.workspace import materialize
+
+# The jobs rewrite a snapshot once its appended revisions exceed this share of its size.
+COMPACT_ABOVE_SHARE = 0.2
 
 _GENERATION = "generation-"
 
 
-@dataclass(frozen=True)
 class StoredPanel:
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._made = OwnFolders(spark)
 
     @classmethod
     def open_or_create(cls, panel: DataFrame, path: str) -> "StoredPanel":
         """The table at `path`, which starts from `panel` if it does not exist yet."""
         stored = cls(panel.sparkSession, path)
         if not stored.exists():
-            original_versions(panel).write.parquet(stored._folder(0, "snapshot"), mode="overwrite")
+            stored._write_snapshot(original_versions(panel), 0)
         return stored
 
     def exists(self) -> bool:
@@ -41,11 +50,22 @@ class StoredPanel:
         """Update, insert and withdraw records. A revision older than a record's version changes nothing."""
         newest_versions(revisions).write.parquet(self._folder(self._current(), "revisions"), mode="append")
 
+    def apply_new(self, revisions: DataFrame) -> None:
+        """Like `apply`, but looks the records' versions up first, and writes only what outranks them."""
+        winners = materialize(winning_revisions(self._versions(self._current()), revisions))
+        if not winners.isEmpty():
+            winners.write.parquet(self._folder(self._current(), "revisions"), mode="append")
+
     def compact(self, above_share: float = 0.0) -> None:
         """Write a new snapshot if the appended revisions exceed this share of the present one's size."""
         current = self._current()
         if self._size(current, "revisions") > above_share * self._size(current, "snapshot"):
-            self._versions(current).write.parquet(self._folder(current + 1, "snapshot"), mode="overwrite")
+            self._write_snapshot(self._versions(current), current + 1)
+            self._made.expire(below=current)
+
+    def _write_snapshot(self, versions: DataFrame, generation: int) -> None:
+        self._made.claim(self._folder(generation, ""), generation)
+        versions.write.parquet(self._folder(generation, "snapshot"), mode="overwrite")
 
     def _versions(self, generation: int) -> DataFrame:
         snapshot = self._read(generation, "snapshot")

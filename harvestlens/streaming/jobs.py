@@ -8,13 +8,11 @@ for the meaning of `every`.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from harvestlens.models.ensemble import Ensemble
 from harvestlens.operators.features import regional_baselines
 from harvestlens.operators.nearest_year import possible_sources
-from harvestlens.operators.ordering import first_per_key
 from harvestlens.operators.requests import accepted, screen_scenarios
 from harvestlens.operators.revisions import alert_baselines, new_reports, shortfalls
 from harvestlens.plans.feature_sets import History, reported_rows
@@ -22,14 +20,12 @@ from harvestlens.plans.serving_jobs import scenario_answers
 from harvestlens.schema import SCENARIO_REQUESTS
 from harvestlens.sources import workbooks
 from harvestlens.sources.folders import entries, list_files, load_files
-from harvestlens.sources.stored_panel import StoredPanel
+from harvestlens.sources.stored_panel import COMPACT_ABOVE_SHARE, StoredPanel
 from harvestlens.streaming.feeds import first_deliveries, start, ticks, write_batch
 from harvestlens.streaming.shards import RegionShards
+from harvestlens.streaming.update_log import UpdateLog
 from harvestlens.workspace import concurrently, materialize
 
-# The stored panel is rewritten once its appended revisions exceed this share of its size.
-COMPACT_ABOVE_SHARE = 0.2
-
 
 def ingest_workbooks(uploads: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append the typed rows of uploaded workbooks to `panel`, and unusable files to `quarantine/files`."""
@@ -78,16 +74,16 @@ def track_baselines(reports: DataFrame, output_dir: str, every: str | None = Non
 
     The state is a few numbers per region, and each batch writes only the regions that it changed.
     """
+    log = _baseline_log(reports.sparkSession, output_dir)
+    return start(regional_baselines(reported_rows(reports)), log.append, f"{output_dir}/progress/baselines", every)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, f"{output_dir}/baselines", batch_id)
 
-    return start(regional_baselines(reported_rows(reports)), store, f"{output_dir}/progress/baselines", every)
+def current_baselines(spark: SparkSession, output_dir: str) -> DataFrame:
+    return _baseline_log(spark, output_dir).rows()
 
 
-def current_baselines(spark: SparkSession, output_dir: str) -> DataFrame:
-    updates = spark.read.parquet(f"{output_dir}/baselines")
-    return first_per_key(updates, ["region_name"], [F.desc("batch_id")]).drop("batch_id")
+def _baseline_log(spark: SparkSession, output_dir: str) -> UpdateLog:
+    return UpdateLog(spark, f"{output_dir}/baselines", "region_name")
 
 
 def alert_shortfalls(

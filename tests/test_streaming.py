@@ -12,7 +12,7 @@ from harvestlens.schema import PANEL, REVISIONS, SCENARIO_REQUESTS, WORKBOOKS
 from harvestlens.sources import workbooks
 from harvestlens.sources.stored_panel import StoredPanel
 from harvestlens.sources.tables import read_table
-from harvestlens.streaming import feeds, jobs
+from harvestlens.streaming import feeds, jobs, update_log
 from harvestlens.streaming.shards import RegionShards
 from tests.building import tuples
 from tests.comparing import assert_same_rows, run_sql
@@ -94,3 +94,17 @@ def test_each_request_is_answered_once(spark, history, stored_models, data_dir,
     deliver("scenario_requests", SCENARIO_REQUESTS, answer, overlap=50)
     answers = feeds.read_batches(spark, f"{tmp_path}/answers").drop("source_label")
     assert_same_rows(answers.toArrow(), expected("answer_scenarios", data_dir))
+
+
+def test_an_update_log_stays_short_and_removes_only_its_own_batches(spark, tmp_path, monkeypatch):
+    def append(log, *batches):
+        for batch_id in batches:
+            log.append(spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS written_by"), batch_id)
+
+    monkeypatch.setattr(update_log, "SNAPSHOT_EVERY", 2)
+    append(update_log.UpdateLog(spark, str(tmp_path), "id"), 0)
+    resumed = update_log.UpdateLog(spark, str(tmp_path), "id")
+    append(resumed, 0, 1, 2, 2, 3, 4, 5, 6, 7)
+    assert tuples(resumed.rows()) == [(key, min(key, 7)) for key in range(9)]
+    assert {Path(file).parent.name for file in resumed.rows().inputFiles()} == {"batch_id=6", "batch_id=7"}
+    assert {folder.name for folder in tmp_path.iterdir()} == {f"batch_id={number}" for number in (0, 4, 5, 6, 7)}
