@@ -81,7 +81,7 @@ def train_and_publish(
         output_dir,
         lambda: _report_scores(confusion_matrix(test, [forest, boosted]), class_sizes(balanced), reports),
         lambda: write_csv(feature_importance(test, boosted), f"{reports}/feature_importance"),
-        lambda: write_csv(class_balance(balanced, test), f"{reports}/class_balance"),
+        lambda: write_csv(class_balance(split), f"{reports}/class_balance"),
         lambda: write_csv(test, f"{output_dir}/test_matrix"),
         lambda: publish_risk_map(history, boosted, output_dir),
         lambda: write_table(unkeyed_rows(panel), f"{output_dir}/quarantine/rows"),
