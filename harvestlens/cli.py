@@ -7,9 +7,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from harvestlens.models.ensemble import load_models
-from harvestlens.plans import feature_jobs, forecast_job, ingest_jobs, report_jobs, serving_jobs, training_jobs
+from harvestlens.plans import (
+    feature_jobs,
+    forecast_job,
+    ingest_jobs,
+    inspection_jobs,
+    report_jobs,
+    serving_jobs,
+    training_jobs,
+)
 from harvestlens.plans.feature_sets import build_history
-from harvestlens.plans.publication import Publication
+from harvestlens.plans.publication import Inspection, Publication
 from harvestlens.queries.catalog import QUERIES
 from harvestlens.schema import PANEL, REVISIONS, SCENARIO_REQUESTS
 from harvestlens.session import build_session
@@ -29,6 +37,7 @@ _OPTIONS = {
     "requests": {"help": "Parquet table of requests"},
     "models": {"help": "folder that train wrote or, together with --panel, a Parquet table of tree nodes"},
     "year": {"type": int, "help": "year to report on (default: the latest)"},
+    "position": {"type": int, "help": "number of the test row, from 0"},
     "inbox": {"help": "folder in which new files arrive"},
     "every": {"help": "interval such as '1 minute' (default: handle what has arrived, then end)"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -66,6 +75,11 @@ def history(spark: SparkSession, panel: str, output: str) -> None:
     feature_jobs.publish_history(read_panel(spark, panel), output)
 
 
+def drought_history(spark: SparkSession, panel: str, output: str) -> None:
+    """Publish the labeled 15-feature history with the years of no output kept."""
+    feature_jobs.publish_drought_history(read_panel(spark, panel), output)
+
+
 def train(spark: SparkSession, panel: str, output: str) -> None:
     """Train and evaluate both models, and publish all that serving needs."""
     training_jobs.train_and_publish(read_panel(spark, panel), output).show()
@@ -88,6 +102,22 @@ def explain(spark: SparkSession, requests: str, models: str, output: str, panel:
     serving_jobs.explain_scenarios(spark.read.parquet(requests), served.history, served.boosted, output)
 
 
+def verdicts(spark: SparkSession, requests: str, models: str, output: str, panel: str | None = None) -> None:
+    """Give each model's own verdict on region, crop and year requests, in words, colour and marker."""
+    served = _served(spark, models, panel)
+    serving_jobs.publish_verdicts(spark.read.parquet(requests), served.history, served.boosted, served.forest, output)
+
+
+def explain_test_rows(spark: SparkSession, models: str, output: str) -> None:
+    """Explain the trained boosted model's verdict on each of its test rows."""
+    inspection_jobs.explain_test_rows(Inspection.load(spark, models), output)
+
+
+def show_test_row(spark: SparkSession, models: str, position: int) -> None:
+    """Show the explanation of one test row."""
+    inspection_jobs.explain_test_row(Inspection.load(spark, models), position).show(truncate=False)
+
+
 def whatif(spark: SparkSession, requests: str, models: str, output: str, panel: str | None = None) -> None:
     """Answer requests whose model inputs were set by hand."""
     served = _served(spark, models, panel)
@@ -161,7 +191,8 @@ def _served(spark: SparkSession, models: str, panel: str | None) -> Publication:
 
 COMMANDS: tuple[Callable[..., None], ...] = (
     *(ingest_workbooks, ingest_boundaries, label_workbooks, merge, features, history, train, forecast),
-    *(answer, explain, whatif, risk_map, grid, report, query),
+    *(drought_history, explain_test_rows, show_test_row),
+    *(answer, verdicts, explain, whatif, risk_map, grid, report, query),
     *(watch_workbooks, watch_revisions, watch_baselines, watch_shortfalls, watch_requests),
 )
 

@@ -13,6 +13,7 @@ from harvestlens.schema import MEASURES, PANEL_KEY, RECORD_ID, layout, require_l
 from harvestlens.workspace import materialize
 
 HAS_FULL_KEY = " AND ".join(f"{column} IS NOT NULL" for column in PANEL_KEY)
+NO_OUTPUT = "production_kg <=> 0 AND yield_kgha <=> 0"
 
 
 def normalize_columns(rows: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
@@ -72,7 +73,7 @@ def zero_missing_output(rows: DataFrame) -> DataFrame:
 
 def drop_zero_pairs(rows: DataFrame) -> DataFrame:
     """Drop the rows whose production and yield are both 0."""
-    return rows.where("NOT (production_kg <=> 0 AND yield_kgha <=> 0)")
+    return rows.where(f"NOT ({NO_OUTPUT})")
 
 
 def keep_productive(rows: DataFrame) -> DataFrame:

@@ -40,11 +40,11 @@ def label_workbooks(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     return read_csv(spark, f"{output_dir}/labeled", labeled.schema)
 
 
-def publish_history(panel: DataFrame, output_dir: str) -> DataFrame:
+def publish_history(panel: DataFrame, output_dir: str, keep_zero_rows: bool = False) -> DataFrame:
     """Write the 15-feature table to `history`. Rows without a full key go to `quarantine/rows`."""
 
     def publish() -> DataFrame:
-        history = build_history(panel).rows
+        history = build_history(panel, keep_zero_rows).rows
         write_csv(history, f"{output_dir}/history")
         return history
 
@@ -52,3 +52,10 @@ def publish_history(panel: DataFrame, output_dir: str) -> DataFrame:
         panel.sparkSession, publish, lambda: write_table(unkeyed_rows(panel), f"{output_dir}/quarantine/rows")
     )
     return published
+
+
+def publish_drought_history(panel: DataFrame, output_dir: str) -> DataFrame:
+    """Like `publish_history`, but years without output stay, as a sign of risk. Also writes `reports/label_counts`."""
+    history = publish_history(panel, output_dir, keep_zero_rows=True)
+    write_csv(label_distribution(history, all="true", no_output="no_output"), f"{output_dir}/reports/label_counts")
+    return history

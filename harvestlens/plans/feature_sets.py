@@ -101,7 +101,8 @@ def build_history(panel: DataFrame, keep_zero_rows: bool = False) -> History:
     """The 15 model features and the risk label of every record of `model_rows`.
 
     Unlike in the 30-feature table, records without any output are dropped first, and an undefined
-    feature takes its column's median rather than a constant.
+    feature takes its column's median rather than a constant. With `keep_zero_rows` they stay, count in
+    every statistic, and are marked by a further column, `no_output`.
     """
     spark = panel.sparkSession
     keyed = cleaning.keyed_rows(panel)
@@ -127,7 +128,7 @@ def build_history(panel: DataFrame, keep_zero_rows: bool = False) -> History:
         .withColumn("production_area_ratio", F.expr("area_efficiency"))
         .transform(features.with_risk_label)
     )
-    return History(labeled.selectExpr(*HISTORY.names), codes)
+    return History(labeled.selectExpr(*HISTORY.names, *(["no_output"] if keep_zero_rows else [])), codes)
 
 
 def _regional_model_features(clean: RegionalPanel, codes: NameCodes) -> DataFrame:
@@ -140,7 +141,8 @@ def _regional_model_features(clean: RegionalPanel, codes: NameCodes) -> DataFram
         .transform(codes.crops.attach)
     )
     needed = [name for name in derived.columns if name in HISTORY.names]
-    return cleaning.impute_median(materialize_table(derived.selectExpr(*needed)), _MEDIAN_FILLED)
+    stored = materialize_table(derived.selectExpr(*needed, f"{cleaning.NO_OUTPUT} AS no_output"))
+    return cleaning.impute_median(stored, _MEDIAN_FILLED)
 
 
 def build_enriched_panel(panel: DataFrame, start_year: int = FIRST_YEAR) -> DataFrame:

@@ -23,6 +23,11 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_jobs.publish_history(harvests(spark, data_dir), new_folder(spark, "model-features"))
 
 
+def history_with_drought_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published history with the years of no output kept, so that droughts and conflicts count as risk."""
+    return feature_jobs.publish_drought_history(harvests(spark, data_dir), new_folder(spark, "drought-history"))
+
+
 def enriched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel with time features, name codes, baselines, yearly trends and filled areas."""
     return build_enriched_panel(harvests(spark, data_dir))

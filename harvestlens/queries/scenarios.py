@@ -40,6 +40,12 @@ def answer_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.drop("source_label")
 
 
+def scenario_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's own verdict on each answered request, in words, colour and marker."""
+    served = history_and_models(spark, data_dir, BOOSTED, FOREST)
+    return serving_jobs.publish_verdicts(_scenarios(spark, data_dir), *served, new_folder(spark, "scenarios"))
+
+
 def explain_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each accepted request got its class: every feature's contribution, largest first."""
     served = history_and_models(spark, data_dir, BOOSTED)

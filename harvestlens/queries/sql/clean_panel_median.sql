@@ -1,9 +1 @@
-WITH filled AS (
-    SELECT * REPLACE (
-        coalesce(area_ha, median(area_ha) OVER ()) AS area_ha,
-        coalesce(production_kg, median(production_kg) OVER ()) AS production_kg,
-        coalesce(yield_kgha, median(yield_kgha) OVER ()) AS yield_kgha
-    )
-    FROM ({keyed_harvests})
-)
-SELECT * FROM filled WHERE production_kg IS DISTINCT FROM 0 OR yield_kgha IS DISTINCT FROM 0
+SELECT * FROM ({median_filled_harvests}) WHERE production_kg IS DISTINCT FROM 0 OR yield_kgha IS DISTINCT FROM 0
