@@ -5,7 +5,7 @@ import pytest
 from harvestlens.operators import cleaning
 from harvestlens.operators.revisions import alert_baselines, shortfalls
 from harvestlens.plans.feature_sets import build_extended_features, build_history
-from harvestlens.schema import PANEL, SchemaError
+from harvestlens.schema import EXTENDED_FEATURES, MODEL_FEATURES, PANEL, SchemaError
 from harvestlens.session import MAX_GROUP_ROWS
 from tests.building import table, tuples
 
@@ -30,16 +30,74 @@ EXPECTED = {
     "productive_years": [1, 2, 1, 2, 2, 3, 1, 2],
     "warning_score": [0.277381, 0.186802, 0.536905, 0.293246, 0.876769, 0.358333, 0.520833, 0.520833],
     "risk_label": [0, 0, 1, 0, 2, 0, 0, 0],
+    "region_code": [0, 0, 0, 0, 0, 0, 1, 1],
+    "crop_code": [0, 0, 1, 1, 1, 1, 1, 1],
+    "crop_year": [2002, 2004, 2001, 2002, 2004, 2005, 2002, 2010],
+    "production_kg": [2000, 2500, 1000, 3000, 0, 12000, 500, 500],
+    "year_since_start": [1, 3, 0, 1, 3, 4, 1, 9],
+    "is_recent": [0, 0, 0, 0, 0, 0, 0, 1],
+    "post_policy": [0, 0, 0, 0, 0, 1, 0, 1],
+    "regional_avg_yield": [175] * 6 + [50] * 2,
+    "crop_avg_yield": [225] * 2 + [700 / 6] * 6,
+    "region_crop_avg_yield": [225, 225, 150, 150, 150, 150, 50, 50],
+    "yield_ratio": [8 / 7, 10 / 7, 4 / 7, 8 / 7, 0, 12 / 7, 1, 1],
+    "yield_deviation_from_crop": [-25, 25, -100 / 6, 500 / 6, -700 / 6, 1100 / 6, -400 / 6, -400 / 6],
+    "production_growth_rate": [0, 0.25, 0, 2, -1, 0, 0, 0],
+    "area_growth_rate": [0, 0, 0, 1, 0, 1, 0, 0],
+    "yield_trend_direction": [0, 1, 0, 1, -1, 0, 0, 0],
+    "rolling_yield_5yr": [200, 225, 100, 150, 100, 150, 50, 50],
+    "rolling_production_3yr": [2000, 2250, 1000, 2000, 4000 / 3, 5000, 500, 500],
+    "production_area_ratio": [16 / 21, 20 / 21, 4 / 7, 6 / 7, 0, 12 / 7, 0, 1],
+    "relative_efficiency": [16 / 17, 20 / 17, 12 / 17, 18 / 17, 0, 36 / 17, 0, 2],
+    "region_production_share": [4 / 11, 1, 1, 6 / 11, 0, 1, 1 / 11, 1],
+    "crop_share_in_region": [0.4, 1, 1, 0.6, 0, 1, 1, 1],
+}
+# Record 5 has no output and is dropped. Region A's yields then have a mean of 210 and a variance of 5500.
+SPREAD, MEDIAN_STABILITY = 5500**0.5, (1250**0.5 + 5000**0.5) / 2
+EXPECTED_HISTORY = {
+    "record_id": [1, 2, 3, 4, 6, 7, 8],
+    "region_code": [0, 0, 0, 0, 0, 1, 1],
+    "crop_code": [0, 0, 1, 1, 1, 1, 1],
+    "crop_year": [2002, 2004, 2001, 2002, 2005, 2002, 2010],
+    "area_ha": [10, 10, 10, 10, 40, 0, 10],
+    "production_kg": [2000, 2500, 1000, 3000, 12000, 500, 500],
+    "yield_growth_rate": [0.375, 0.25, 0.375, 1, 0.5, 0.375, 0],
+    "production_growth_rate": [1.125, 0.25, 1.125, 2, 3, 1.125, 0],
+    "area_efficiency": [200, 250, 100, 300, 300, 225, 50],
+    "production_area_ratio": [200, 250, 100, 300, 300, 225, 50],
+    "regional_avg_yield": [210] * 5 + [50] * 2,
+    "crop_avg_yield": [225] * 2 + [140] * 5,
+    "yield_anomaly": [distance / SPREAD for distance in (-10, 40, -110, -10, 90, -10, -10)],
+    "rolling_yield_3yr": [200, 225, 100, 150, 200, 50, 50],
+    "yield_stability": [MEDIAN_STABILITY, 1250**0.5, MEDIAN_STABILITY, 5000**0.5, 100, MEDIAN_STABILITY, 0],
+    "warning_score": [-59.946064, -67.790744, -29.406704, -45.246064, -60.635424, -15, -15],
+    "risk_label": [0, 0, 1, 0, 0, 0, 0],
 }
 
 
 def test_extended_features_of_eight_rows(spark):
     labeled, _ = build_extended_features(table(spark, PANEL, reversed(EIGHT_ROWS)), keep_zero_rows=True)
     found = labeled.toArrow().sort_by("record_id").to_pydict()
+    assert set(EXPECTED) > set(EXTENDED_FEATURES)
     for name, values in EXPECTED.items():
         assert found[name] == pytest.approx(values, abs=1e-6), name
 
 
+def test_model_features_of_eight_rows(spark):
+    found = build_history(table(spark, PANEL, reversed(EIGHT_ROWS))).rows.toArrow().sort_by("record_id").to_pydict()
+    assert set(EXPECTED_HISTORY) > set(MODEL_FEATURES)
+    for name, values in EXPECTED_HISTORY.items():
+        assert found[name] == pytest.approx(values, abs=1e-6), name
+
+
+def test_a_drought_year_can_stay_and_then_counts_in_every_statistic(spark):
+    found = build_history(table(spark, PANEL, EIGHT_ROWS), keep_zero_rows=True).rows.toArrow().sort_by("record_id")
+    assert found["no_output"].to_pylist() == [record_id == 5 for record_id in range(1, 9)]
+    assert found["regional_avg_yield"].to_pylist() == [175] * 6 + [50] * 2
+    assert found["yield_growth_rate"].to_pylist() == [0.125, 0.25, 0.125, 1, -1, 0.125, 0.125, 0]
+    assert found["risk_label"].to_pylist() == [0, 0, 1, 0, 2, 0, 0, 0]
+
+
 def test_flag_can_mark_every_area_that_came_missing(spark):
     labeled, _ = build_extended_features(table(spark, PANEL, EIGHT_ROWS), flag_before_impute=True)
     assert tuples(labeled, "record_id", "area_missing_flag") == [(1, 1), (2, 1), (3, 0), (4, 1), (6, 0), (7, 0), (8, 0)]
