@@ -56,6 +56,7 @@ _OUTLINES = [{"properties": {"ADM1_EN": name}, "geometry": shape} for name in NA
 
 _ADDED = {
     "harvests": [(number, *row, _NOON) for number, row in enumerate(_HARVESTS, -3)],
+    "tracked_harvests": [(number, *row) for number, row in enumerate(_HARVESTS, -3)],
     "harvest_revisions": [
         (1, 0, True, None, None, None, None, None, None, _NOON),
         (2, 0, False, "Constant", "Oats", 2011, 1.0, 1.0, 0.5, _NOON),
