@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlens.llm import frames
@@ -145,14 +145,8 @@ def _hits(occurrences: DataFrame) -> DataFrame:
     words = F.sort_array(F.array_distinct(F.flatten(spans)))
     items = F.sort_array(F.collect_set("item_id"))
     found = occurrences.groupBy(*ROW_KEY).agg(words.alias("words"), items.alias("item_ids"))
-    return found.select(*ROW_KEY, F.size("words").alias("n_hit"), _spans(F.col("words")).alias("hits"), "item_ids")
-
-
-def _spans(numbers: Column) -> Column:
-    """The runs of consecutive numbers in a sorted array."""
-    firsts = F.filter(numbers, lambda number, place: ~F.get(numbers, place - 1).eqNullSafe(number - 1))
-    lasts = F.filter(numbers, lambda number, place: ~F.get(numbers, place + 1).eqNullSafe(number + 1))
-    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
+    hits = frames.consecutive_spans(F.col("words")).alias("hits")
+    return found.select(*ROW_KEY, F.size("words").alias("n_hit"), hits, "item_ids")
 
 
 def _words(chunk: pa.RecordBatch) -> Words:

@@ -52,6 +52,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def consecutive_spans(numbers: Column) -> Column:
+    """The runs of consecutive numbers in a sorted array, each as its `start` and exclusive `end`."""
+    firsts = F.filter(numbers, lambda number, place: ~F.get(numbers, place - 1).eqNullSafe(number - 1))
+    lasts = F.filter(numbers, lambda number, place: ~F.get(numbers, place + 1).eqNullSafe(number + 1))
+    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
+
+
 def map_chunks(
     rows: DataFrame, kernel: Kernel, schema: str, sized_by: str = "text", limit: int = CHUNK_BYTES
 ) -> DataFrame:

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlens.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, SPANS, join_by_row, keyed_texts, map_chunks, stored
+from harvestlens.llm import frames
+from harvestlens.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, SPANS, join_by_row, map_chunks
 from harvestlens.llm.kernels import ragged
 from harvestlens.llm.kernels.hashing import window_hashes
 from harvestlens.llm.kernels.texts import Texts, Words
@@ -72,10 +73,10 @@ def remove_repeated_windows(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    anchoring, texts = _Anchoring(window), keyed_texts(docs)
+    anchoring, texts = _Anchoring(window), frames.keyed_texts(docs)
 
     anchors = map_chunks(texts, partial(_hash_anchors, anchoring), f"{_MARK}, key long", limit=_CHUNK_BYTES)
-    anchored = join_by_row(texts, stored(_repeated(anchors, "key")))
+    anchored = join_by_row(texts, frames.stored(_repeated(anchors, "key")))
     windows = map_chunks(anchored, partial(_extend, anchoring), f"{_MARK}, key long, check int", limit=_CHUNK_BYTES)
     judged = join_by_row(texts, _repeated(windows, "key", "check"), "left")
     result = f"doc_id long, n_words long, n_removed long, removed {SPANS}, kept_text string"
@@ -86,8 +87,10 @@ def _repeated(marks: DataFrame, *fingerprint: str) -> DataFrame:
     """For each document, the runs of its marks whose fingerprint occurs twice or more."""
     occurrences = F.count("*").over(Window.partitionBy(*fingerprint))
     repeats = marks.withColumn("occurrences", occurrences).where("sure > 0 OR occurrences > 1")
-    run = F.struct("start", F.greatest("sure", F.lit(1)).alias("count"))
-    return repeats.groupBy(*ROW_KEY).agg(F.collect_list(run).alias("runs"))
+    # Single marks are most of the rows, so they are shuffled as bare numbers and only then joined into runs.
+    singles = F.sort_array(F.array_distinct(F.collect_list(F.expr("IF(sure = 0, start, NULL)"))))
+    settled = F.collect_list(F.expr("IF(sure > 0, struct(start, start + sure AS end), NULL)"))
+    return repeats.groupBy(*ROW_KEY).agg(F.concat(frames.let(singles, frames.consecutive_spans), settled).alias("runs"))
 
 
 def _marks(chunk: pa.RecordBatch, owner: np.ndarray, number: np.ndarray, **fingerprint: np.ndarray) -> pa.RecordBatch:
@@ -121,10 +124,10 @@ def _extend(anchoring: _Anchoring, chunk: pa.RecordBatch) -> pa.RecordBatch:
     """Grow each repeated anchor into the full windows that hold it, with every split between left and right."""
     words = Words.of(Texts.of(chunk["text"]))
     counts, positions = anchoring.anchors(words)
-    owner, first, lengths = ragged.flat_fields(chunk["runs"], "start", "count")
-    first = ragged.offsets_of(counts)[owner] + first
-    earliest = np.maximum(positions[first] - anchoring.period + 1, words.offsets[owner])
-    latest = np.minimum(positions[first + lengths - 1], words.offsets[owner + 1] - anchoring.window)
+    owner, first, end = ragged.flat_fields(chunk["runs"], "start", "end")
+    before = ragged.offsets_of(counts)[owner]
+    earliest = np.maximum(positions[before + first] - anchoring.period + 1, words.offsets[owner])
+    latest = np.minimum(positions[before + end - 1], words.offsets[owner + 1] - anchoring.window)
     owner, earliest, beyond = ragged.merged_spans(owner, earliest, latest + 1)
 
     starts, owner = ragged.ranges(earliest, beyond - earliest), np.repeat(owner, beyond - earliest)
@@ -135,9 +138,9 @@ def _extend(anchoring: _Anchoring, chunk: pa.RecordBatch) -> pa.RecordBatch:
 
 def _cut(window: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
     words = Words.of(Texts.of(chunk["text"]))
-    owner, first, lengths = ragged.flat_fields(chunk["runs"], "start", "count")
-    starts = words.offsets[owner] + first
-    owner, starts, ends = ragged.merged_spans(owner, starts, starts + lengths + window - 1)
+    owner, first, end = ragged.flat_fields(chunk["runs"], "start", "end")
+    before = words.offsets[owner]
+    owner, starts, ends = ragged.merged_spans(owner, before + first, before + end + window - 1)
     removed = np.bincount(owner, ends - starts, len(chunk)).astype(np.int64)
     kept = words.strings(np.flatnonzero(ragged.outside(starts, ends, len(words))))
     return pa.record_batch(
