@@ -86,7 +86,8 @@ def test_any_ids_decode_as_in_the_library(model, library):
 def test_odd_rows_make_the_round_trip(spark, model, library):
     rows = [*odd_rows(), (1, "  <s> </s> <unk> <0x41> "), (2, "a▁b")]
     found = decode_pieces(encode_texts(documents(spark, rows), model), model).collect()
-    wanted = [(doc_id, library.encode(text or ""), (text or "").replace("▁", " "), doc_id != 2) for doc_id, text in rows]
+    filled = [(doc_id, text or "") for doc_id, text in rows]
+    wanted = [(doc_id, library.encode(text), text.replace("▁", " "), doc_id != 2) for doc_id, text in filled]
     assert in_order((row.doc_id, row.piece_ids, row.text, row.round_trip) for row in found) == in_order(wanted)
     assert all(row[2:4] == (len(row.piece_ids), sum(map(library.is_byte, row.piece_ids))) for row in found)
 
