@@ -1,7 +1,7 @@
 """Every combination of region, crop and year, observed or not.
 
-Only the regions grow with the data. Crops and years are short lists that each region's rows are
-expanded by, so no table is joined to every row of another.
+Each region's rows are expanded by the numbers of the crops and years, which are then looked up by key. So no
+table is joined to every row of another, and there is no limit on crops or years.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from harvestlens.operators.encoding import NameCodes
 from harvestlens.operators.lookups import Lookup
 from harvestlens.operators.nearest_year import possible_sources
 from harvestlens.operators.ordering import with_position
+from harvestlens.operators.year_index import YearIndex
 from harvestlens.schema import MODEL_FEATURES, PANEL_KEY, RECORD_ID, SERIES_KEY
 from harvestlens.workspace import concurrently, materialize
 
@@ -46,23 +47,28 @@ def with_every_crop(rows: DataFrame, codes: NameCodes, except_codes: str = "arra
     return codes.crops.keyed_by("crop_code").attach(repeated, "inner")
 
 
-def grid_inputs(history: DataFrame, codes: NameCodes, years: Sequence[int]) -> DataFrame:
-    """The model input for every region and crop of the history in each of `years`.
+def grid_inputs(history: DataFrame, codes: NameCodes, years: Sequence[int] | None = None) -> DataFrame:
+    """The model input for every region and crop of the history in each of `years`, by default in all of its own.
 
     As for a scenario request, the amounts come from the closest year of the series or, for a crop that
     the region never grew, from the closest year of the region.
     """
-    sources, tasks = possible_sources(history.selectExpr("record_id", *SERIES_KEY, *MODEL_FEATURES))
+    (sources, tasks), index = concurrently(
+        history.sparkSession,
+        lambda: possible_sources(history.selectExpr("record_id", *SERIES_KEY, *MODEL_FEATURES)),
+        lambda: YearIndex.of(history) if years is None else None,
+    )
     records = sources.repartition(tasks, "region_name")
     grown = F.collect_set("crop_code").over(Window.partitionBy("region_name"))
     regional = _year_spans(records, ["region_name"], grown=grown).drop("crop_type", "crop_code")
-    served = F.filter(_year_list(years), lambda year: year.between(F.col("from_year"), F.col("to_year")))
-    return (
-        _year_spans(records, SERIES_KEY)
-        .unionByName(with_every_crop(regional, codes, except_codes="grown").drop("grown"))
-        .withColumn("crop_year", F.explode(served))
-        .selectExpr(*SERIES_KEY, *MODEL_FEATURES)
-    )
+    borrowed = with_every_crop(regional, codes, except_codes="grown").drop("grown")
+    spans = _year_spans(records, SERIES_KEY).unionByName(borrowed)
+    if years is None:
+        spans = index.covering(spans, "from_year", "to_year")
+    else:
+        spans = spans.withColumn("known_years", F.lit(list(years)).cast("array<int>"))
+    served = F.filter("known_years", lambda year: year.between(F.col("from_year"), F.col("to_year")))
+    return spans.withColumn("crop_year", F.explode(served)).selectExpr(*SERIES_KEY, *MODEL_FEATURES)
 
 
 def _year_spans(records: DataFrame, keys: Sequence[str], **over_all_records: Column) -> DataFrame:
@@ -84,7 +90,3 @@ def _year_spans(records: DataFrame, keys: Sequence[str], **over_all_records: Col
         )
         .drop("_before", "_after")
     )
-
-
-def _year_list(years: Sequence[int]) -> Column:
-    return F.lit(list(years)).cast("array<int>")

@@ -7,12 +7,12 @@ are then fetched.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlens.operators.domains import small_rows
 from harvestlens.operators.lookups import HeavyKeys, Lookup, attach
 from harvestlens.operators.ordering import first_per_key
+from harvestlens.operators.year_index import YearIndex
 from harvestlens.schema import PANEL_KEY, RECORD_ID, SERIES_KEY
 from harvestlens.workspace import task_count
 
@@ -54,11 +54,13 @@ def _locate(questions: DataFrame, history: DataFrame, anywhere: bool) -> DataFra
     """Add the tier and the region, crop and year at which each question's record is to be found."""
     series = history.groupBy(*SERIES_KEY).agg(F.collect_set("crop_year").alias("years"))
     regions = series.groupBy("region_name").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("_region"))
-    last_resort = _first_series_of_each_year(series) if anywhere else F.lit(None)
+    if anywhere:
+        backed = attach(questions, _last_resorts(questions, history), ["crop_year"])
+    else:
+        backed = questions.withColumn("_panel", F.lit(None).cast(_CALENDARS))
     tiered = (
-        attach(questions, regions, ["region_name"])
+        attach(backed, regions, ["region_name"])
         .withColumn("_own", F.expr("filter(_region, series -> series.crop_type = crop_type)"))
-        .withColumn("_panel", last_resort.cast(_CALENDARS))
         .selectExpr(
             *questions.columns,
             "CASE WHEN _region IS NULL THEN 'panel' WHEN size(_own) = 0 THEN 'region' ELSE 'series' END AS tier",
@@ -90,7 +92,9 @@ def _with_closest_year(questions: DataFrame, years: str) -> DataFrame:
     )
 
 
-def _first_series_of_each_year(series: DataFrame) -> Column:
-    """All that a search of the whole panel needs: per year, the calendar entry that wins its ties."""
-    firsts = series.withColumn("year", F.explode("years")).groupBy("year").agg(F.min(F.struct(*SERIES_KEY)))
-    return F.array(*(F.struct(*map(F.lit, (*names, [year]))) for year, names in small_rows(firsts, "year")))
+def _last_resorts(questions: DataFrame, history: DataFrame) -> DataFrame:
+    """All that a search of the whole panel needs: per asked year, the first series of the closest year."""
+    firsts = Lookup(history.groupBy("crop_year").agg(F.min(F.struct(*SERIES_KEY)).alias("first")), ["crop_year"])
+    closest = firsts.attach(YearIndex.of(firsts.table).closest_to(questions).toDF("asked_year", "crop_year"))
+    calendar = F.struct("first.region_name", "first.crop_type", F.array("crop_year"))
+    return closest.select(F.col("asked_year").alias("crop_year"), F.array(calendar).cast(_CALENDARS).alias("_panel"))

@@ -1,7 +1,5 @@
-import pytest
-
-from harvestlens.operators import domains
 from harvestlens.operators.nearest_year import match_nearest_year
+from harvestlens.operators.year_index import YearIndex
 from harvestlens.schema import PANEL, PANEL_KEY, layout
 from tests.building import table, tuples
 from tests.test_features import EIGHT_ROWS
@@ -37,8 +35,15 @@ def test_an_empty_history_answers_nothing(spark):
     assert matches(spark, [], anywhere=True) == {}
 
 
-def test_a_domain_that_is_not_small_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(domains, "MAX_DOMAIN", 3)
-    assert domains.small_domain(spark.range(3), "id") == [0, 1, 2]
-    with pytest.raises(ValueError, match="more than 3 distinct values"):
-        domains.small_domain(spark.range(4), "id")
+def test_any_number_of_years_can_be_searched(spark):
+    years = [-(2**31), *range(1, 140_000, 2), 10**9]
+    index = YearIndex.of(table(spark, "crop_year int", zip([None, *years])))
+    asked = [-(2**31), -(10**9), 2000, 65_535, 65_536, 65_537, 4 * 10**8, 6 * 10**8, 2**31 - 1]
+    closest = [(year, min(years, key=lambda known: abs(known - year))) for year in asked]
+    assert tuples(index.closest_to(table(spark, "crop_year int", zip(asked)))) == closest
+
+    spans = [(-(2**31), 2**31), (65_535, 65_537), (139_000, 10**9)]
+    covered = index.covering(table(spark, "low bigint, high bigint", spans), "low", "high")
+    inside = covered.selectExpr("low", "size(filter(known_years, year -> year >= low AND year <= high)) AS years")
+    expected = [(low, sum(low <= year <= high for year in years)) for low, high in spans]
+    assert tuples(inside.groupBy("low").sum("years")) == expected

@@ -1,55 +1,21 @@
 """Checks, reports and answers on tables small enough to work out by hand."""
 
-from datetime import UTC, datetime
-from math import inf, nan
-
-import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
-from harvestlens.models.ensemble import BOOSTED, FOREST, LEAF, Ensemble, Tree
 from harvestlens.queries import panel, reports, scenarios
-from harvestlens.schema import MODEL_FEATURES, PANEL, REVISIONS, SCENARIO_REQUESTS
-from tests.building import arrow_table, tuples
+from tests.building import tuples
 from tests.test_features import EIGHT_ROWS
-
-DEFECTIVE = [
-    (1, "A", "Teff", 2000, 5, 0, 0),
-    (2, "A", "Oats", 2000, nan, None, 0),
-    (3, "A", "Oats", 2000, inf, nan, 0),
-    (4, "A", "Oats", 2000, 2, 0, -inf),
-    (5, "B", "Teff", 2000, 0, 0, -1),
-    (6, None, "Teff", 2000, 1, 0, 0),
-]
-
-
-def stump(name, feature, threshold, class_below):
-    """One class up to a threshold, and low risk above it."""
-    tested, scores = MODEL_FEATURES.index(feature), np.vstack([np.zeros(3), np.eye(3)[[class_below, 0]]])
-    tree = Tree([tested, LEAF, LEAF], [threshold, 0, 0], [1, 1, 2], [2, 1, 2], np.array([2.0, 1.0, 1.0]), scores)
-    return Ensemble(name, MODEL_FEATURES, (tree,))
+from tests.worked_tables import write_defective, write_small
 
 
 @pytest.fixture(scope="module")
 def defective(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("defective")
-    pq.write_table(arrow_table(PANEL, DEFECTIVE), folder / "harvests.parquet")
-    return str(folder)
+    return write_defective(tmp_path_factory.mktemp("defective"))
 
 
 @pytest.fixture(scope="module")
 def small(spark, tmp_path_factory):
-    """The boosted model sees high risk in records 1, 3, 7 and 8, and the forest medium risk up to the year 2002."""
-    folder, noon = tmp_path_factory.mktemp("small"), datetime(2024, 1, 1, 12, tzinfo=UTC)
-    revisions = [(1, 5, True, *[None] * 6, noon), (2, 9, False, "B", "Teff", 2011, 1, 80, 80, noon)]
-    requests = [(1, "A", "Teff", 2030), *[(2, "B", "Oats", 1990)] * 2, (3, "C", "Teff", 2002), (4, "A", "Teff", None)]
-    pq.write_table(arrow_table(PANEL, EIGHT_ROWS), folder / "harvests.parquet")
-    pq.write_table(arrow_table(REVISIONS, revisions), folder / "harvest_revisions.parquet")
-    pq.write_table(arrow_table(SCENARIO_REQUESTS, requests), folder / "scenario_requests.parquet")
-    boosted, forest = stump(BOOSTED, "production_kg", 2000, 2), stump(FOREST, "crop_year", 2002, 1)
-    shifted = forest.to_nodes(spark).replace({0: 3, 1: 4, 2: 5}, subset=["node_id", "left_id", "right_id", "tree_id"])
-    pq.write_table(boosted.to_nodes(spark).union(shifted).toArrow(), folder / "tree_nodes.parquet")
-    return str(folder)
+    return write_small(spark, tmp_path_factory.mktemp("small"))
 
 
 def test_defects_are_counted_per_region(spark, defective):
@@ -102,8 +68,8 @@ def test_each_model_gives_its_own_verdict(spark, small):
     ]
 
 
-def test_grid_coverage_has_no_limit_on_crops_or_years(spark, small, monkeypatch):
-    monkeypatch.setattr("harvestlens.operators.domains.MAX_DOMAIN", 1)
+@pytest.mark.usefixtures("tight_limits")
+def test_grid_coverage_has_no_limit_on_crops_or_years(spark, small):
     cells = tuples(scenarios.scenario_grid_coverage(spark, small))
     assert len(cells) == 2 * 2 * 5 and [cell[:3] for cell in cells if cell[3] == 1] == [row[1:4] for row in EIGHT_ROWS]
     assert {cell[:2] for cell in cells if not cell[4]} == {("B", "Oats")}
