@@ -87,16 +87,20 @@ def impute_series_median(panel: RegionalPanel, column: str) -> RegionalPanel:
     )
 
 
-def fill_area(panel: RegionalPanel, flag_before_impute: bool = False) -> RegionalPanel:
-    """Fill missing areas from their series, and the rest from the median of all areas known by then.
+def fill_area_from_series(panel: RegionalPanel, flag_before_impute: bool = False) -> RegionalPanel:
+    """Fill missing areas with the median of their series. Only series without any area stay null.
 
     `area_missing_flag` marks the rows that their series could not fill or, with
     `flag_before_impute`, all rows that came without an area.
     """
     flag = missing_flag("area_ha")
     if flag_before_impute:
-        filled = impute_series_median(panel.with_columns(area_missing_flag=flag), "area_ha")
-    else:
-        filled = impute_series_median(panel, "area_ha").with_columns(area_missing_flag=flag)
+        return impute_series_median(panel.with_columns(area_missing_flag=flag), "area_ha")
+    return impute_series_median(panel, "area_ha").with_columns(area_missing_flag=flag)
+
+
+def fill_area(panel: RegionalPanel, flag_before_impute: bool = False) -> RegionalPanel:
+    """Fill missing areas from their series, and the rest from the median of all areas known by then."""
+    filled = fill_area_from_series(panel, flag_before_impute)
     overall = medians(materialize(filled.rows().select("area_ha")), ["area_ha"])
     return filled.map_rows(lambda rows: fill_missing(rows, overall))

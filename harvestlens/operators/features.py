@@ -80,10 +80,15 @@ def yield_anomaly(column: str = "yield_kgha", undefined: float | None = 0) -> Co
     return ratio(f"{column} - regional_avg_yield", "regional_yield_std", undefined)
 
 
-def with_anomaly(panel: RegionalPanel, undefined: float | None = 0, column: str = "yield_kgha") -> RegionalPanel:
-    """Set each yield against its region, all crops and years pooled: mean, spread, anomaly and ratio."""
+def with_anomaly(
+    panel: RegionalPanel, undefined: float | None = 0, column: str = "yield_kgha", **aggregates: Column
+) -> RegionalPanel:
+    """Set each yield against its region, all crops and years pooled: mean, spread, anomaly and ratio.
+
+    Further `aggregates` over the region are taken in the same pass.
+    """
     return (
-        panel.with_aggregates(**yield_moments(column))
+        panel.with_aggregates(**yield_moments(column), **aggregates)
         .map_rows(with_spread)
         .with_columns(
             yield_anomaly=yield_anomaly(column, undefined), yield_ratio=ratio(column, "regional_avg_yield", 1)
@@ -146,13 +151,26 @@ def with_series_trends(panel: RegionalPanel, undefined: float | None = 0) -> Reg
 
 def with_efficiency(panel: RegionalPanel) -> RegionalPanel:
     """Add output per hectare, alone and against the region's norms. Follows `with_anomaly`."""
+    return panel.with_aggregates(**efficiency_parts()).map_rows(finish_efficiency)
+
+
+def efficiency_parts() -> dict[str, Column]:
+    """The aggregates behind a region's mean output per hectare, which can be taken while areas are still null."""
+    return {
+        "_known_efficiency": F.avg(ratio("production_kg", "area_ha", 0)),
+        "_output_without_area": F.avg(F.expr("IF(area_ha IS NULL, coalesce(production_kg, 0), 0)")),
+    }
+
+
+def finish_efficiency(rows: DataFrame, null_area: float | None = None) -> DataFrame:
+    """Turn the `efficiency_parts` into the efficiency features, with `null_area` put for each null area."""
+    regional_mean = F.col("_known_efficiency") + ratio("_output_without_area", sql_double(null_area), 0)
     return (
-        panel.with_columns(
-            area_efficiency=ratio("production_kg", "area_ha", 0),
-            production_area_ratio=ratio("production_kg", "area_ha * regional_avg_yield", 0),
-        )
-        .with_aggregates(regional_efficiency_avg=F.avg("area_efficiency"))
-        .with_columns(relative_efficiency=ratio("area_efficiency", "regional_efficiency_avg", 1))
+        rows.withColumns({"area_ha": finite("area_ha", null_area), "regional_efficiency_avg": regional_mean})
+        .withColumn("area_efficiency", ratio("production_kg", "area_ha", 0))
+        .withColumn("production_area_ratio", ratio("production_kg", "area_ha * regional_avg_yield", 0))
+        .withColumn("relative_efficiency", ratio("area_efficiency", "regional_efficiency_avg", 1))
+        .drop(*efficiency_parts())
     )
 
 

@@ -54,28 +54,33 @@ def build_extended_features(
     """The 30 features and the risk label of every productive record, and the name codes used.
 
     Records without production are dropped last, so they still count in every baseline, series, share
-    and range.
+    and range. Series without any area get the overall median only after the regional features are stored, so
+    the panel is shuffled by region just once. Their area growth is 0 either way.
     """
     rows = reported_rows(panel, row_id)
     clean, (codes, crop_baselines), production = concurrently(
         panel.sparkSession,
-        lambda: cleaning.fill_area(RegionalPanel.of(rows, row_id), flag_before_impute),
+        lambda: cleaning.fill_area_from_series(RegionalPanel.of(rows, row_id), flag_before_impute),
         lambda: _codes_and_crop_baselines(rows),
         lambda: features.national_production(rows),
     )
+    efficiency = features.efficiency_parts()
     regional = (
         clean.transform(features.with_series_trends)
         .transform(features.with_series_baseline)
-        .transform(features.with_anomaly)
-        .transform(features.with_efficiency)
+        .transform(features.with_anomaly, **efficiency)
         .transform(features.with_regional_share)
         .with_lookup(codes.regions)
         .rows()
     )
-    needed = [name for name in regional.columns if name in (*rows.columns, *EXTENDED_FEATURES)]
-    scored = features.with_warning_score(materialize_table(regional.selectExpr(*needed)))
+    needed = [name for name in regional.columns if name in (*rows.columns, *EXTENDED_FEATURES, *efficiency)]
+    stored = materialize_table(regional.selectExpr(*needed))
+    scored, typical = concurrently(
+        panel.sparkSession, lambda: features.with_warning_score(stored), lambda: medians(stored, ["area_ha"])
+    )
     labeled = (
         (scored if keep_zero_rows else cleaning.keep_productive(scored))
+        .transform(features.finish_efficiency, typical["area_ha"])
         .transform(codes.crops.attach)
         .transform(features.with_crop_baseline, crop_baselines)
         .transform(features.with_national_share, production)
