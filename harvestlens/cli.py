@@ -120,8 +120,8 @@ def show_test_row(spark: SparkSession, models: str, position: int) -> None:
 
 def whatif(spark: SparkSession, requests: str, models: str, output: str, panel: str | None = None) -> None:
     """Answer requests whose model inputs were set by hand."""
-    served = _served(spark, models, panel)
-    serving_jobs.answer_whatifs(spark.read.parquet(requests), served.history, served.boosted, output)
+    served = _served(spark, models, panel, store_history=False)
+    serving_jobs.answer_whatifs(spark.read.parquet(requests), served.history, served.boosted, output, served.defaults)
 
 
 def risk_map(spark: SparkSession, models: str, output: str, panel: str | None = None) -> None:
@@ -183,9 +183,9 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         result.show()
 
 
-def _served(spark: SparkSession, models: str, panel: str | None) -> Publication:
+def _served(spark: SparkSession, models: str, panel: str | None, store_history: bool = True) -> Publication:
     if panel is None:
-        return Publication.load(spark, models)
+        return Publication.load(spark, models, store_history)
     return Publication(build_history(read_panel(spark, panel)), *load_models(spark.read.parquet(models)))
 
 

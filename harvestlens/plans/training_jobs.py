@@ -59,9 +59,9 @@ def train_and_publish(
 ) -> DataFrame:
     """Train both models on the balanced training rows of the history, and publish all that serving needs.
 
-    Writes `models`, `name_codes`, `history`, `test_matrix`, `risk_map` and `reports`. Returns each
-    model's scores per class on the test rows. The label is a threshold on one of the features, so these
-    scores show that training works, not that the models can forecast.
+    Writes `models`, `name_codes`, `input_defaults`, `history`, `test_matrix`, `risk_map` and `reports`.
+    Returns each model's scores per class on the test rows. The label is a threshold on one of the
+    features, so these scores show that training works, not that the models can forecast.
     """
     spark = panel.sparkSession
     history = build_history(panel)
