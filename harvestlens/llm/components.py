@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlens.llm.frames import Store, stored
+from harvestlens.llm.lanes import Lanes
 from harvestlens.workspace import task_count
 
 
@@ -11,7 +12,7 @@ def component_roots(links: DataFrame, store: Store = stored) -> DataFrame:
     """For links between `node` and `other`: each `node` that can reach a smaller one, and the smallest as its `root`.
 
     The number of passes is about logarithmic in the longest path, and the links never become more. Each step is
-    a partial aggregate and a join, so no task gathers the neighbours of a node.
+    a partial aggregate and a join in lanes, so no task gathers the neighbours of a node.
     """
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
     edges = store(links.where("node != other").select(*ends, F.lit(True).alias("moved")))
@@ -28,14 +29,15 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the larger neighbours of each node to its lowest one."""
-    onward = edges.join(_lowest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
+    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
+    onward = Lanes.counted(edges, "root").join(edges, lowest, "node", how="left")
     return onward.select("node", F.coalesce("lowest", "root").alias("root"), F.isnotnull("lowest").alias("moved"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand the smaller neighbours of each node to its lowest one."""
     handed = F.col("root") != F.col("lowest")
-    relinked = edges.join(_lowest_neighbours(edges), "node").select(
+    relinked = Lanes.counted(edges, "node").join(edges, _lowest_neighbours(edges), "root").select(
         F.when(handed, F.col("root")).otherwise(F.col("node")).alias("node"),
         F.col("lowest").alias("root"),
         (handed | F.col("moved")).alias("moved"),

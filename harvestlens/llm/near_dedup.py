@@ -7,7 +7,7 @@
 4. Nodes of one bucket that are not yet known to belong together are screened by their estimated similarity, in
    tiles of bounded size. Each tile then gets the texts of its survivors, and returns only links that join groups.
 
-No bucket is capped, and the pairs of a bucket never become rows.
+No bucket is capped, and the pairs of a bucket never become rows. Large buckets and groups are joined in lanes.
 """
 
 from dataclasses import dataclass
@@ -26,6 +26,7 @@ from harvestlens.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, Store
 from harvestlens.llm.kernels import hyperminhash, ragged
 from harvestlens.llm.kernels.batches import chunk_slices
 from harvestlens.llm.kernels.hyperminhash import BUCKETS, REGISTER
+from harvestlens.llm.lanes import Lanes
 
 # A node counts for this many shingles at least, which also bounds the number of pairs in a tile.
 _NODE_WEIGHT = 2_000
@@ -101,48 +102,53 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
         schema = f"{ROW_KEY_SCHEMA}, n_shingles long, digest binary, registers binary"
         sketches = store(frames.map_chunks(texts, partial(_sketch, similarity), schema))
         nodes = store(_distinct_sets(sketches))
-        members = store(_shared_buckets(nodes, similarity))
+        members, by_bucket = _shared_buckets(nodes, similarity, store)
         reach = members.groupBy("node").agg(F.sum("bucket_size").alias("reach"))
-        candidates = store(frames.join_by_row(texts, nodes.drop("digest").join(reach, "node")).drop(*ROW_KEY))
+        sharing = nodes.drop("digest", "copies").join(reach, "node")
+        candidates = store(frames.join_by_row(texts, sharing).drop(*ROW_KEY))
 
-        spokes = store(_hub_links(members, candidates, similarity))
-        tiles = _tiles(members, spokes, block_shingles, store)
+        spokes = store(_hub_links(members, by_bucket, candidates, similarity, store))
+        tiles = _tiles(members, by_bucket, spokes, block_shingles, store)
         roots = component_roots(spokes.unionByName(_tile_links(tiles, candidates, similarity)), store)
-        return frames.stored(_memberships(sketches, nodes, roots))
+        return frames.stored(_memberships(sketches, nodes, roots, store))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY, "n_shingles", "registers")).alias("first")
-    sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first)
-    return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*").drop("unnamed")
+    sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
+    return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*").drop("unnamed")
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's buckets that hold another node too."""
+def _shared_buckets(nodes: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, Lanes]:
+    """Each node's buckets that hold another node too, and the lanes of those buckets."""
     band_bytes = similarity.band_width * REGISTER.itemsize
     bands = F.explode(F.sequence(F.lit(0), F.lit(BUCKETS // similarity.band_width - 1))).alias("band")
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * band_bytes + 1, band_bytes)).alias("bucket")
     weight = F.greatest("n_shingles", F.lit(_NODE_WEIGHT)).alias("weight")
     members = nodes.select("node", weight, "registers", bands).select("node", "weight", "band", bucket)
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return members.join(sizes.where("bucket_size > 1"), "bucket")
+    sizes = store(members.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1"))
+    by_bucket = Lanes(sizes, "bucket", "bucket_size")
+    return store(by_bucket.join(members, sizes, "node")), by_bucket
 
 
-def _hub_links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _hub_links(
+    members: DataFrame, by_bucket: Lanes, candidates: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
     """The confirmed links from a `node` to its hub, the `other`."""
     ranked = members.join(candidates.select("node", "reach"), "node")
     hubs = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("hub"))
-    chosen = members.join(hubs, "bucket").groupBy("node").agg(F.max("hub")["node"].alias("other"))
+    best = by_bucket.join(members, hubs, "node").groupBy("node").agg(F.max("hub")["node"].alias("other"))
+    chosen = store(best.where("node != other"))
     own = candidates.select("node", "n_shingles", "registers", "text")
     theirs = own.toDF("other", "other_n_shingles", "other_registers", "other_text")
-    pairs = chosen.where("node != other").join(own, "node").join(theirs, "other")
+    pairs = Lanes.counted(chosen, "other").join(chosen.join(own, "node"), theirs, "node")
     sizes = "n_shingles", "other_n_shingles"
     least, whole = similarity.ratio
     comparable = pairs.where(whole * F.least(*sizes) >= least * F.greatest(*sizes))
     return frames.map_chunks(comparable, partial(_confirm_pairs, similarity), "node long, other long")
 
 
-def _tiles(members: DataFrame, spokes: DataFrame, block_shingles: int, store: Store) -> DataFrame:
+def _tiles(members: DataFrame, by_bucket: Lanes, spokes: DataFrame, block_shingles: int, store: Store) -> DataFrame:
     """Deal the buckets that hold several groups into blocks, and each block to its tiles with the other blocks.
 
     In a bucket of more than one block, the heaviest group has blocks of its own, which never meet each other.
@@ -162,7 +168,7 @@ def _tiles(members: DataFrame, spokes: DataFrame, block_shingles: int, store: St
 
     is_apart, mixed, own = F.col("group") == F.col("apart"), F.col("mixed_blocks"), F.col("own_blocks")
     draw, block, partner = F.xxhash64("node"), F.col("block"), F.col("partner")
-    dealt = grouped.join(layouts, "bucket").select(
+    dealt = by_bucket.join(grouped, layouts, "node").select(
         "bucket",
         "band",
         "node",
@@ -182,10 +188,12 @@ def _tile_links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity)
     return frames.map_groups(with_texts, "tile", partial(_confirm_tiles, similarity), "node long, other long")
 
 
-def _memberships(sketches: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _memberships(sketches: DataFrame, nodes: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
+    rooted = store(nodes.join(roots, "node", "left").select(*ROW_KEY, "digest", F.nvl("root", "node").alias("root")))
     firsts = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), *ROW_KEY)).alias("first"))
-    placed = sketches.join(rooted.join(firsts, "root").select("digest", "first"), "digest", "left")
+    named = Lanes.counted(roots, "root").join(rooted, firsts, "digest").select("digest", "first")
+    worded = Lanes(nodes, "digest", "copies").join(sketches.where("n_shingles > 0"), named, *ROW_KEY)
+    placed = worded.unionByName(sketches.where("n_shingles = 0"), allowMissingColumns=True)
     component = F.coalesce("first.doc_id", "doc_id")
     return placed.select(
         *ROW_KEY,

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlens.llm import frames
-from harvestlens.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, SPANS
+from harvestlens.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, SPANS, Store
 from harvestlens.llm.kernels import prefix_free, ragged
 from harvestlens.llm.kernels.hashing import mix, window_hashes
 from harvestlens.llm.kernels.texts import Texts
+from harvestlens.llm.lanes import Lanes
 
 _FRAGMENT_STRINGS = 4096
 
@@ -53,7 +54,7 @@ def remove_repeated_bytes(
         distinct = store(_distinct(fragments))
         copied = fragments.join(distinct.where("copies > 1"), ["digest_high", "digest_low"], "left_semi")
         copied = frames.stored(copied.select(*ROW_KEY, "start", "strings"))
-        wanted = frames.stored(_to_sort(distinct, length, shard_bytes))
+        wanted = frames.stored(_to_sort(distinct, length, shard_bytes, store))
 
     excerpts = frames.map_chunks(frames.join_by_row(texts, wanted), partial(_excerpts, length), _EXCERPT)
     parcels = frames.map_groups(excerpts, "shard", partial(_sort_shards, length, trigger_spacing), _PARCEL)
@@ -70,15 +71,17 @@ def _distinct(fragments: DataFrame) -> DataFrame:
     return counted.select("digest_high", "digest_low", "first.*", "copies")
 
 
-def _to_sort(distinct: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _to_sort(distinct: DataFrame, length: int, shard_bytes: int, store: Store) -> DataFrame:
     """For each document, its fragments that a shard needs, each dealt to one part of that shard."""
     shards = distinct.groupBy("phrase").agg(
         F.ceil(F.sum(F.col("strings") + length - 1) / shard_bytes).alias("parts"),
+        F.count("*").alias("fragments"),
         (((F.count("*") > 1) | F.bool_or("loops")) & (F.min("copies") == 1)).alias("unsettled"),
     )
     part = F.pmod("digest_low", "parts")
     wanted = F.struct("start", "strings", "phrase", "parts", F.xxhash64("phrase", part).alias("shard"))
-    needed = distinct.join(shards.where("unsettled"), "phrase")
+    unsettled = store(shards.where("unsettled"))
+    needed = Lanes(unsettled, "phrase", "fragments").join(distinct, unsettled, "digest_low")
     return needed.groupBy(*ROW_KEY).agg(F.collect_list(wanted).alias("wanted"))
 
 

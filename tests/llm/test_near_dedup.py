@@ -42,6 +42,12 @@ def test_groups_equal_those_from_all_pairs(spark, width, threshold, block_shingl
     assert in_order(found) == expected(rows, width, threshold)
 
 
+def test_groups_that_are_dealt_over_lanes_stay_whole(spark, narrow_lanes):
+    texts = [edited(prose("base", 200), seed, seed % 7) for seed in range(60)] + [prose("copied", 50), "", None] * 9
+    rows = list(enumerate(texts))
+    assert in_order(group_near_duplicates(documents(spark, rows)).collect()) == expected(rows, 5, 0.8)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose("text", 200)
     docs = documents(spark, [(5, text), (3, edited(text, 1, 1)), (4, "a"), (4, "a"), (4, "b"), (None, "a"), (6, None)])
