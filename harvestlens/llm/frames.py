@@ -16,7 +16,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 # The text's hash tells apart rows whose id is null or repeated.
 ROW_KEY = ["doc_id", "text_key"]
-ROW_KEY_SCHEMA = "doc_id long, text_key int"
+ROW_KEY_SCHEMA = "doc_id long, text_key long"
 SPANS = "array<struct<start: int, end: int>>"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -26,10 +26,16 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def _text_key(doc_id: Column) -> Column:
+    """Any number of rows may lack an id, so theirs has 64 bits. Beside an id, 32 keep the shuffles smaller."""
+    text = text_or_empty()
+    return F.when(doc_id.isNull(), F.xxhash64(text)).otherwise(F.hash(text).cast("long").bitwiseAND(2**32 - 1))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The row key and the text of each document."""
-    text = text_or_empty()
-    return docs.select(F.col("doc_id").cast("long"), F.hash(text).alias("text_key"), text.alias("text"))
+    doc_id = F.col("doc_id")
+    return docs.select(doc_id.cast("long"), _text_key(doc_id).alias("text_key"), text_or_empty().alias("text"))
 
 
 def join_by_row(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
@@ -43,7 +49,7 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose row key is not in `unwanted`."""
     unwanted = unwanted.select(*ROW_KEY).alias("unwanted")
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("unwanted.doc_id"))
-    same_text = F.hash(text_or_empty()) == F.col("unwanted.text_key")
+    same_text = _text_key(F.col("docs.doc_id")) == F.col("unwanted.text_key")
     return docs.alias("docs").join(unwanted, same_id & same_text, "left_anti")
 
 
