@@ -4,6 +4,8 @@ A benchmark window is a set of word shingles, each at its offset. A stretch of a
 must hold one of the few rarest, the window's prefix. So only prefix shingles are joined with the documents.
 Rarity is counted over the whole corpus, which keeps common phrases out of the join. A match must leave room for
 the window on both sides, and is then verified on the words themselves.
+
+A window that many items share is matched and verified once, and one that many documents hold is joined in lanes.
 """
 
 from dataclasses import dataclass
@@ -19,6 +21,7 @@ from harvestlens.llm.frames import ROW_KEY, ROW_KEY_SCHEMA
 from harvestlens.llm.kernels import ragged
 from harvestlens.llm.kernels.hashing import window_hashes
 from harvestlens.llm.kernels.texts import LOWER_ALPHANUMERIC, Texts, Words
+from harvestlens.llm.lanes import Lanes
 
 # 32 MB at most. A fuller sieve lets more shingles through to the join, and loses none.
 _MAX_SIEVE_BLOCKS = 1 << 22
@@ -100,23 +103,28 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[Da
     """The number of words in every row, and the hits of those that have any."""
     texts = frames.keyed_texts(docs)
     with frames.scratch(docs.sparkSession) as store:
-        shingles = store(_windows(benchmark, overlap)).select("*", F.posexplode("tokens").alias("offset", "token"))
+        sources = store(_windows(benchmark, overlap))
+        shingles = sources.drop("item_id").distinct().select("*", F.posexplode("tokens").alias("offset", "token"))
         seen = frames.map_chunks(texts.select("text"), partial(_count, _Sieve.of(shingles)), "token long, count long")
         prefixes = store(_prefixes(shingles, seen.groupBy("token").agg(F.sum("count").alias("count"))))
 
         probe = "struct<token: long, position: int, lead: int, context: array<string>>"
         schema = f"{ROW_KEY_SCHEMA}, n_words long, probes array<{probe}>"
         probed = frames.stored(frames.map_chunks(texts, partial(_probe, overlap, _Sieve.of(prefixes)), schema))
-        matches = probed.select(*ROW_KEY, "n_words", F.inline("probes")).join(prefixes, "token")
-        return probed.drop("probes"), frames.stored(_hits(_verified(matches)))
+        by_token = Lanes(prefixes.select("token", "count").distinct(), "token", "count")
+        matches = by_token.join(probed.select(*ROW_KEY, "n_words", F.inline("probes")), prefixes, *ROW_KEY, "position")
+        found = store(_verified(matches))
+        named = Lanes.counted(found, "window").join(found.drop("spans"), sources.select("window", "item_id"), *ROW_KEY)
+        return probed.drop("probes"), frames.stored(_hits(found.unionByName(named, allowMissingColumns=True)))
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The distinct windows of each item. `window` is a digest of the words, and so the same in all items."""
     items = benchmark.select("item_id", frames.text_or_empty().alias("text")).distinct()
     schema = f"item_id {dict(items.dtypes)['item_id']}, width int, words array<string>, tokens array<long>"
     windows = frames.map_chunks(items, partial(_cut_windows, overlap), schema).distinct()
     needed = F.ceil(F.size("tokens") * F.lit(overlap.containment).cast("decimal(10, 9)")).cast("int")
-    return windows.withColumns({"window": F.monotonically_increasing_id(), "needed": needed})
+    return windows.withColumns({"window": F.unhex(F.sha2(F.array_join("words", " "), 256)), "needed": needed})
 
 
 def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
@@ -124,10 +132,11 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "token", "offset")
     ranked = shingles.join(frequencies, "token", "left").withColumn("rank", F.row_number().over(rarest_first))
     prefixes = ranked.where(F.col("rank") <= F.size("tokens") - F.col("needed") + 1)
-    return prefixes.where("count > 0").select("token", "offset", "item_id", "width", "words", "needed")
+    return prefixes.where("count > 0").select("token", "count", "offset", "window", "width", "words", "needed")
 
 
 def _verified(matches: DataFrame) -> DataFrame:
+    """For each document and window, the spans of words in which it occurs."""
     length, start = F.size("words"), F.col("position") - F.col("offset")
     long_enough = F.col("n_words") >= length
     has_room = (start >= 0) & (start + length <= F.col("n_words"))
@@ -137,14 +146,16 @@ def _verified(matches: DataFrame) -> DataFrame:
         lambda place: F.slice("context", first + place, "width") == F.slice("words", place, "width"),
     )
     occurrences = matches.where(F.when(long_enough & has_room, F.size(held) >= F.col("needed")))
-    return occurrences.select(*ROW_KEY, "item_id", start.alias("start"), (start + length).alias("end"))
+    span = F.struct(start.alias("start"), (start + length).alias("end"))
+    return occurrences.groupBy(*ROW_KEY, "window").agg(F.collect_set(span).alias("spans"))
 
 
-def _hits(occurrences: DataFrame) -> DataFrame:
-    spans = F.transform(F.collect_set(F.struct("start", "end")), lambda s: F.sequence(s["start"], s["end"] - 1))
+def _hits(findings: DataFrame) -> DataFrame:
+    """Gather each document's findings, which have either `spans` or an `item_id`."""
+    spans = F.transform(F.flatten(F.collect_list("spans")), lambda s: F.sequence(s["start"], s["end"] - 1))
     words = F.sort_array(F.array_distinct(F.flatten(spans)))
     items = F.sort_array(F.collect_set("item_id"))
-    found = occurrences.groupBy(*ROW_KEY).agg(words.alias("words"), items.alias("item_ids"))
+    found = findings.groupBy(*ROW_KEY).agg(words.alias("words"), items.alias("item_ids"))
     hits = frames.consecutive_spans(F.col("words")).alias("hits")
     return found.select(*ROW_KEY, F.size("words").alias("n_hit"), hits, "item_ids")
 

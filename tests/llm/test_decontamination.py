@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from harvestlens.llm import decontamination
 from harvestlens.llm.decontamination import Overlap, drop_contaminated, find_benchmark_overlap
 from harvestlens.llm.queries import benchmark_contamination
@@ -50,6 +52,18 @@ def test_a_benchmark_that_overfills_the_sieve_gives_the_same(spark, monkeypatch)
     assert_equals_brute_force(spark)
 
 
+def test_shingles_and_windows_that_are_dealt_over_lanes_give_the_same(spark, narrow_lanes):
+    assert_equals_brute_force(spark)
+
+
+def test_rows_without_an_id_stay_apart_when_their_short_hashes_collide(spark):
+    texts = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("text"))
+    alike = texts.groupBy(F.hash("text")).agg(F.min("text").alias("leaked"), F.max("text").alias("clean"))
+    _, leaked, clean = alike.where("leaked != clean").first()
+    kept = drop_contaminated(documents(spark, [(None, leaked), (None, clean)]), items(spark, [(1, leaked)]))
+    assert [row.text for row in kept.collect()] == [clean]
+
+
 def test_a_lower_containment_finds_a_window_with_any_one_word_replaced(spark):
     words = QUESTION.split()[:10]
     texts = [" ".join([*words[:place], "other", *words[place + 1 :]]) for place in range(10)]
