@@ -6,6 +6,9 @@ its opening, its text and its closing, each with a flag that says whether the tr
 
 A backslash is put after each backslash in a text, and after the first character of each marker in it. So no text
 can forge a turn, and dropping each backslash in favour of the character after it restores the text.
+
+A conversation too long for one row is sorted across tasks and cut into parts. The machine runs over each part from
+every state, and only these outcomes are chained, so no task gathers more than one part's texts.
 """
 
 import re
@@ -16,6 +19,10 @@ from itertools import chain, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestlens.llm.frames import let, stored
+from harvestlens.operators.lookups import Lookup, attach
+from harvestlens.operators.ordering import with_group_position
+
 
 @dataclass(frozen=True)
 class RoleFormat:
@@ -77,27 +84,41 @@ INSTRUCT = ChatTemplate(
 )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT, part_turns: int = 4096) -> DataFrame:
     """Make one training example of the rows with each `conv_id`, which have a `turn`, a `role` and a `text`.
 
     Turns are ordered by `turn`, nulls last, and ties by role and text. A repeated row is a turn of its own, a null
     role or text is empty, and the rows without an id form one conversation. Other columns are ignored.
-    A conversation in an invalid order is formatted all the same, and flagged.
+    A conversation in an invalid order is formatted all the same, and flagged. One of more than `part_turns` turns
+    comes as several rows of that many, which joined in order are its example. An empty table gives no rows.
 
-    Returns `conv_id`, `valid`, `invalid_at` (the place, from 0, of the first turn that is out of order or missing),
-    `segments` (each a `text` with its `loss` flag) and `formatted`, their texts joined.
+    Returns `conv_id`, `part` (from 0), `n_parts`, the whole conversation's `valid` and `invalid_at` (the place,
+    from 0, of the first turn that is out of order or missing), and the part's `segments` (each a `text` with its
+    `loss` flag) and `formatted`, their texts joined.
     """
+    if part_turns < 1:
+        raise ValueError("a part has at least one turn")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
+    # Inside a struct, a null id joins like any other.
+    rows = turns.select(F.struct("conv_id").alias("chat"), F.struct(F.isnull("turn"), "turn", role, text).alias("said"))
+    too_long = Lookup(rows.groupBy("chat").count().where(F.col("count") > part_turns), ["chat"])
+    if too_long.row_count:
+        cut = _in_parts(too_long.attach(rows, "left_semi"), template, part_turns)
+        parts = _whole(too_long.attach(rows, "left_anti"), template).unionByName(cut)
+    else:
+        parts = _whole(rows, template)
+
+    preamble = F.when(F.col("part") == 0, F.array(_segment(template.preamble))).otherwise(F.array())
     emitted = F.flatten(F.transform("turns", lambda turn: _segments(turn["role"], turn["text"], template)))
-    examples = (
-        turns.groupBy("conv_id")
-        .agg(in_order.alias("turns"))
-        .withColumn("invalid_at", _first_violation(F.col("turns.role"), template))
-        .withColumn("segments", F.concat(F.array(_segment(template.preamble)), emitted))
+    return parts.withColumn("segments", F.concat(preamble, emitted)).select(
+        "chat.conv_id",
+        "part",
+        "n_parts",
+        F.isnull("invalid_at").alias("valid"),
+        "invalid_at",
+        "segments",
+        F.array_join(F.col("segments.text"), "").alias("formatted"),
     )
-    formatted = F.array_join(F.col("segments.text"), "").alias("formatted")
-    return examples.select("conv_id", F.isnull("invalid_at").alias("valid"), "invalid_at", "segments", formatted)
 
 
 def read_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
@@ -121,23 +142,49 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _first_violation(roles: Column, template: ChatTemplate) -> Column:
-    """Run the machine. Its state is null from the first role that has no transition."""
+def _whole(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    invalid_at = _first_violation(_run(F.col("turns.role"), template.start, template), template)
+    gathered = rows.groupBy("chat").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    return gathered.withColumns({"part": F.expr("0L"), "n_parts": F.expr("1L"), "invalid_at": invalid_at})
+
+
+def _in_parts(rows: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    placed = with_group_position(rows, ["chat"], ["said"], "place")
+    by_part = placed.groupBy("chat", F.expr(f"place DIV {part_turns}").alias("part"))
+    parts = stored(by_part.agg(F.sort_array(F.collect_list("said")).alias("turns")))
+    states = list(template.transitions)
+    runs = F.array(*(_run(F.col("turns.role"), state, template) for state in states)).alias("runs")
+
+    def follow(run: Column, part: Column) -> Column:
+        further = F.try_element_at(F.map_from_arrays(F.lit(states), part["runs"]), run["state"])
+        return _progress(further["state"], run["accepted"] + F.coalesce(further["accepted"], F.lit(0)))
+
+    outcomes = parts.groupBy("chat").agg(F.sort_array(F.collect_list(F.struct("part", runs))).alias("outcomes"))
+    chained = F.aggregate("outcomes", _progress(F.lit(template.start), F.lit(0)), follow)
+    verdict = F.size("outcomes").cast("long").alias("n_parts"), _first_violation(chained, template).alias("invalid_at")
+    return attach(parts, outcomes.select("chat", *verdict), ["chat"])
+
+
+def _progress(state: Column, accepted: Column) -> Column:
+    """The cast makes `state` nullable: a fold has the type of its first value, in which the state is a literal."""
+    return F.struct(state, accepted).cast("struct<state: string, accepted: long>")
+
+
+def _run(roles: Column, start: str, template: ChatTemplate) -> Column:
+    """The machine's last `state`, which is null from the first role without a transition, and the turns `accepted`."""
     states = template.transitions
     moves = {state: F.create_map(*map(F.lit, chain.from_iterable(states[state].items()))) for state in states}
     table = F.create_map(*map(F.lit, chain.from_iterable(moves.items())))
 
-    def progress(state: Column, accepted: Column) -> Column:
-        return F.struct(state.alias("state"), accepted.alias("accepted"))
-
     def advance(run: Column, role: Column) -> Column:
         state = F.try_element_at(F.try_element_at(table, run["state"]), role)
-        return progress(state, run["accepted"] + state.isNotNull().cast("int"))
+        return _progress(state, run["accepted"] + state.isNotNull().cast("int"))
+
+    return F.aggregate(roles, _progress(F.lit(start), F.lit(0)), advance)
 
-    def finish(run: Column) -> Column:
-        return F.when(run["state"].isin(*template.final), None).otherwise(run["accepted"])
 
-    return F.aggregate(roles, progress(F.lit(template.start), F.lit(0)), advance, finish)
+def _first_violation(run: Column, template: ChatTemplate) -> Column:
+    return let(run, lambda ended: F.when(ended["state"].isin(*template.final), None).otherwise(ended["accepted"]))
 
 
 def _segment(text: Column | str, loss: bool = False) -> Column:

@@ -108,18 +108,26 @@ def repeated_window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the loss text as they are read back from the result."""
-    read_back = chat.format_conversations(turns).withColumns(
-        {"turns": chat.read_turns(F.col("formatted")), "loss": chat.loss_text(F.col("segments"))}
-    )
+    """Format conversations, and digest the turns and the loss text as they are read back from the result.
+
+    A digest needs its whole text, so here a conversation in several parts must fit into one row after all.
+    """
+    parts = chat.format_conversations(turns).withColumn("turns", chat.read_turns(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    texts = {"lines": F.array_join(lines, ""), "loss": chat.loss_text(F.col("segments"))}
+    counts = {"n_turns": F.size("turns").cast("long"), "formatted_chars": F.length("formatted").cast("long")}
+    read_back = parts.withColumns(texts | counts)
+
+    joined = [F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "") for name in texts]
+    several = read_back.where("n_parts > 1").groupBy("conv_id", "valid").agg(*joined, *map(F.sum, counts))
+    whole = read_back.where("n_parts = 1").select("conv_id", "valid", *texts, *counts).union(several)
+    return whole.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "formatted_chars",
         "valid",
     )
 

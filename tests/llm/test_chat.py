@@ -27,7 +27,8 @@ def test_segments_carry_the_loss_flags_of_the_template(spark):
     assert format_conversations(rows, stopping).select(loss_text(F.col("segments"))).first()[0] == "a </s><|end|>"
 
 
-def test_the_machine_names_the_first_turn_out_of_order(spark):
+@pytest.mark.parametrize("part_turns", [2, 100])
+def test_the_machine_names_the_first_turn_out_of_order(spark, part_turns):
     orders = {
         ("user", "assistant"): None,
         ("system", "user", "assistant", "user", "assistant"): None,
@@ -39,7 +40,7 @@ def test_the_machine_names_the_first_turn_out_of_order(spark):
         (None,): 0,
     }
     rows = [(number, turn, role, "hi") for number, roles in enumerate(orders) for turn, role in enumerate(roles)]
-    found = sorted(format_conversations(turns(spark, rows)).collect())
+    found = sorted(format_conversations(turns(spark, rows), part_turns=part_turns).where("part = 0").collect())
     assert [(row.valid, row.invalid_at) for row in found] == [(place is None, place) for place in orders.values()]
 
 
@@ -66,6 +67,28 @@ def test_nulls_ties_and_repeated_rows_have_their_place(spark):
     assert format_conversations(turns(spark, [])).collect() == []
 
 
+def test_the_parts_of_a_long_conversation_join_into_its_example(spark):
+    rows = [(chat, turn, ("user", "assistant")[turn % 2], f"{turn} </s>") for chat in (1, None) for turn in range(40)]
+    rows += [(None, None, None, None), *[(None, 20, "user", "again")] * 9, (2, 0, "user", "short")]
+    whole = {row.conv_id: row for row in format_conversations(turns(spark, rows)).collect()}
+    found = format_conversations(turns(spark, rows), part_turns=7).orderBy("conv_id", "part").collect()
+    sizes = {None: 8, 1: 6, 2: 1}
+    assert [row[:3] for row in found] == [(chat, part, size) for chat, size in sizes.items() for part in range(size)]
+    for conv_id, example in whole.items():
+        parts = [row for row in found if row.conv_id == conv_id]
+        assert [segment for row in parts for segment in row.segments] == example.segments
+        assert {(row.valid, row.invalid_at) for row in parts} == {(example.valid, example.invalid_at)}
+
+
+def test_report_digests_a_conversation_of_several_parts_as_one(spark):
+    said = [(("user", "assistant")[turn % 2], f"{turn}\\") for turn in range(9000)]
+    rows = [(1, 0, "user", "hi"), *((2, turn, *spoken) for turn, spoken in enumerate(said))]
+    short, long = sorted(conversation_digests(turns(spark, rows)).collect())
+    lines, loss = "".join(f"{role}\n{text}\n" for role, text in said), "".join(text for _, text in said[1::2])
+    assert short[:5] == (1, 1, sha256("user\nhi\n"), 0, sha256("")) and not short.valid
+    assert long[:5] == (2, 9000, sha256(lines), len(loss), sha256(loss)) and long.valid
+
+
 @pytest.mark.parametrize("preamble", ["<", "<\\>", "[INST]", "[INST]!", "]["])
 def test_an_ambiguous_template_is_refused(preamble):
     with pytest.raises(ValueError):
