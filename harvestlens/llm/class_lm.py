@@ -2,9 +2,9 @@
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
-Exchange clustering moves units between classes. Each frequent word is a unit of its own. Rarer words have too few
-neighbours to be placed alone, so those with the same ending move together, which also gives unseen words a class.
-Every count covers all training texts, and every word keeps its own count in a table that grows with the corpus.
+Exchange clustering places every training word by its own neighbours. Every count covers all training texts, and every
+word keeps its own count and class in a table that grows with the corpus. Only a word that was not seen in training
+goes by its ending: it takes the class that holds the most training words whose endings hash alike.
 """
 
 import math
@@ -18,46 +18,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlens.llm import frames
-from harvestlens.llm.kernels import exchange, ragged
+from harvestlens.llm.kernels import ragged
 from harvestlens.llm.kernels.texts import Texts, Words
+from harvestlens.llm.word_classes import BLOCK_SCHEMA, Blocks, cluster, count_pairs
+from harvestlens.operators.ordering import with_position
 
 _ENDING_BYTES = 3
 # Large chunks repeat more of their words and pairs, so that fewer counts are shuffled.
 _CHUNK_BYTES = 6 << 20
 # Longer words are never sent to every task. That bounds the size of what is.
 _SHARED_WORD_BYTES = 64
-# Clustering stops when a sweep gains less log likelihood than this for each token.
-_MIN_GAIN = 1e-3
-
-
-@dataclass(frozen=True)
-class Units:
-    """Numbers what is clustered: 0 is the boundary between texts, then come the endings, then the frequent words."""
-
-    endings: int
-    frequent: pa.StringArray
-
-    def __len__(self) -> int:
-        return 1 + self.endings + len(self.frequent)
-
-    def of(self, words: pa.StringArray) -> np.ndarray:
-        rank = pc.index_in(words, self.frequent).fill_null(-1).to_numpy()
-        return 1 + np.where(rank >= 0, self.endings + rank, _ending_of(words, self.endings))
+_CODE = np.dtype("<i4")
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` has the `count` of each `word`. The rest has a fixed size.
+    """`words` has the `count` and `class` of each training `word`. The rest has a fixed size.
 
-    `classes` and `unit_words` give each unit's class and number of distinct words; `transitions` are class counts.
+    `class_words` is each class's number of distinct words, and `ending_classes` the class of an unseen word by its
+    ending. `transitions` are class counts; class 0 is the boundary between texts.
     """
 
-    vocabulary: DataFrame
-    units: Units
-    unit_words: np.ndarray
-    classes: np.ndarray
+    words: DataFrame
+    class_words: np.ndarray
+    ending_classes: np.ndarray
     transitions: np.ndarray
 
+    @property
+    def vocabulary(self) -> DataFrame:
+        return self.words.select("word", "count")
+
     @property
     def texts(self) -> int:
         return int(self.transitions[0].sum())
@@ -68,18 +58,22 @@ class ClassModel:
 
     @property
     def distinct_tokens(self) -> int:
-        return int(self.unit_words.sum()) + (self.texts > 0)
+        return int(self.class_words.sum()) + (self.texts > 0)
+
+    def ending_of(self, words: list[str]) -> np.ndarray:
+        return _ending_of(pa.array(words, pa.string()), len(self.ending_classes))
 
     def class_of(self, words: list[str]) -> np.ndarray:
-        return self.classes[self.units.of(pa.array(words, pa.string()))]
+        asked = self.words.sparkSession.createDataFrame(pa.table({"word": pa.array(words, pa.string())}))
+        found = dict(self.words.join(asked, "word", "left_semi").select("word", "class").collect())
+        return np.fromiter(map(found.get, words, self.ending_classes[self.ending_of(words)]), np.int64)
 
     def step_scores(self, smoothing: float) -> np.ndarray:
         """The log10 probability of a step between two classes, less that of the emitted word's smoothed count.
 
-        Each ending has room for one unseen word. Classes without units cannot be reached.
+        Each ending has room for one unseen word. Classes without words or endings cannot be reached.
         """
-        unit = np.arange(len(self.units))
-        slots = np.bincount(self.classes, self.unit_words + (unit <= self.units.endings), len(self.transitions))
+        slots = self.class_words + np.bincount([0, *self.ending_classes], minlength=len(self.transitions))
         steps = self.transitions + smoothing
         steps /= steps[:, slots > 0].sum(axis=1, keepdims=True)
         emitted = self.transitions.sum(axis=0) + smoothing * np.maximum(slots, 1)
@@ -88,62 +82,71 @@ class ClassModel:
 
 
 def train_class_model(
-    docs: DataFrame, classes: int = 64, frequent_words: int = 4096, endings: int = 1024, sweeps: int = 6
+    docs: DataFrame,
+    classes: int = 64,
+    *,
+    endings: int = 1024,
+    sweeps: int = 6,
+    shared_words: int = 1 << 18,
+    block_words: int = 1 << 15,
 ) -> ClassModel:
-    """Count all words and neighbouring pairs, and cluster them in up to `sweeps` passes over the pair counts.
+    """Count all words and neighbouring pairs, and cluster all words in up to `sweeps` passes over the pair counts.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end for each text, also a
     null or empty one. Repeated rows count each time. Without rows, the model knows no token.
+
+    The words are moved in as many blocks of at most `block_words` as it takes, which see each other's moves after
+    each sweep. `shared_words` is as in `score_texts`.
     """
-    if classes < 2 or endings < 1:
-        raise ValueError("the model needs at least two classes and one ending")
+    if classes < 2 or endings < 1 or block_words < 1:
+        raise ValueError("the model needs at least two classes, one ending and one word in a block")
     texts = docs.select(frames.text_or_empty().alias("text"))
     partial_counts = frames.map_chunks(
         texts, partial(_count_words, endings), "word string, ending int, count long", limit=_CHUNK_BYTES
     )
-    vocabulary = frames.stored(partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
-    frequent = _most_frequent(vocabulary, frequent_words)
-    units = Units(endings, frequent["word"].combine_chunks())
-    unit_words, unit_counts = _unit_sizes(vocabulary, frequent, endings)
-
     with frames.scratch(docs.sparkSession) as store:
-        neighbours = store(_neighbour_counts(texts, units))
-        assigned, transitions = _cluster(neighbours, exchange.initial_classes(unit_counts, classes), classes, sweeps)
-    return ClassModel(vocabulary.drop("ending"), units, unit_words, assigned, transitions)
+        vocabulary = store(partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
+        distinct, tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        blocks = Blocks.of(distinct, tokens, block_words)
+        ranked = with_position(vocabulary, [F.desc("count"), "word"], "rank", start=1)
+
+        shared = _most_frequent(ranked, shared_words)
+        coded = _coded_texts(texts, ranked.select("word", "rank"), shared["word"], endings, store)
+        by_code = {"rank": np.pad(shared["rank"].to_numpy(), (0, endings))}
+        kernel = partial(_count_pairs, blocks, by_code, len(shared))
+        pair_counts = frames.map_chunks(coded, kernel, BLOCK_SCHEMA, "codes", _CHUNK_BYTES)
+        assigned, transitions = cluster(pair_counts, blocks, classes, sweeps, store)
+        words = frames.stored(ranked.join(assigned, "rank").drop("rank"))
+    return ClassModel(words.drop("ending"), *_class_sizes_and_endings(words, classes, endings), transitions)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, smoothing: float = 1.0, shared_words: int = 1 << 18) -> DataFrame:
     """Score each text, with `smoothing` added to every transition and emission count.
 
-    A null or empty text is one token, its end. The counts of the `shared_words` most frequent words go to every
-    task, and the others are joined. So no frequent word is a join key; the result is the same for any number.
+    A null or empty text is one token, its end. The `shared_words` most frequent words go to every task, and the
+    others are joined. So no frequent word is a join key; the result is the same for any number.
 
     Returns `doc_id`, `n_tokens`, `n_known` (those seen in training), `score` (the log10 probability of the text),
     `perplexity`, and `unigram_score`: the log10 probability under add-one unigrams, a baseline to compare with.
     """
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
-    shared = _most_frequent(model.vocabulary, shared_words).combine_chunks()
-    kernel = partial(_score_chunk, model.units, model.classes, model.step_scores(smoothing), shared, smoothing)
-    schema = "doc_id long, n_tokens long, known long, unigram double, score double, others array<string>"
-    partly = frames.map_chunks(frames.keyed_texts(docs).drop("text_key"), kernel, schema, limit=_CHUNK_BYTES)
-    partly = frames.stored(partly.withColumn("row", F.monotonically_increasing_id()))
-
-    # The tasks have scored the other words as unseen. This adds what their counts are worth.
-    counted = partly.select("row", F.explode("others").alias("word")).join(model.vocabulary, "word")
-    gains = counted.groupBy("row").agg(
-        F.count("*").alias("more_known"),
-        F.sum(F.log10(F.col("count") + 1)).alias("more_unigram"),
-        F.sum(F.log10(F.col("count") / smoothing + 1)).alias("more_score"),
-    )
-    known, unigram, score = (F.col(name) + F.zeroifnull(f"more_{name}") for name in ("known", "unigram", "score"))
+    shared, endings = _most_frequent(model.words, shared_words), len(model.ending_classes)
+    coded = _coded_texts(frames.keyed_texts(docs).drop("text_key"), model.words, shared["word"], endings, frames.stored)
+    by_code = {
+        "count": np.pad(shared["count"].to_numpy(), (0, endings)),
+        "class": np.concatenate([shared["class"].to_numpy(), model.ending_classes]),
+    }
+    kernel = partial(_score_chunk, by_code, len(shared), model.step_scores(smoothing), smoothing)
+    schema = "doc_id long, n_tokens long, known long, unigram double, score double"
+    unigram = F.col("unigram")
     unigram += math.log10(model.texts + 1) - F.col("n_tokens") * math.log10(model.tokens + model.distinct_tokens + 1)
-    return partly.join(gains, "row", "left").select(
+    return frames.map_chunks(coded, kernel, schema, "codes", _CHUNK_BYTES).select(
         "doc_id",
         "n_tokens",
-        (known + int(model.texts > 0)).alias("n_known"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+        (F.col("known") + int(model.texts > 0)).alias("n_known"),
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
         unigram.alias("unigram_score"),
     )
 
@@ -159,53 +162,29 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return words.where(level >= lowest).orderBy(F.desc("count"), "word").limit(limit).toArrow()
 
 
-def _unit_sizes(vocabulary: DataFrame, frequent: pa.Table, endings: int) -> np.ndarray:
-    """For each unit, its number of distinct words and its number of tokens."""
-    by_ending = np.zeros((endings, 2), np.int64)
-    for ending, *sizes in vocabulary.groupBy("ending").agg(F.count("*"), F.sum("count")).collect():
-        by_ending[ending] = sizes
-    alone = np.column_stack([np.ones(len(frequent), np.int64), frequent["count"].to_numpy()])
-    np.subtract.at(by_ending, frequent["ending"].to_numpy(), alone)
-    return np.concatenate([[[0, 0]], by_ending, alone]).T
-
-
-def _neighbour_counts(texts: DataFrame, units: Units) -> DataFrame:
-    """For each unit and side, how often every unit stands there. A row is bounded by the number of units."""
-    partial_counts = frames.map_chunks(texts, partial(_count_pairs, units), "pair long, count long", limit=_CHUNK_BYTES)
-    pairs = partial_counts.groupBy("pair").agg(F.sum("count").alias("count"))
-    left, right = F.expr(f"pair DIV {len(units)}").cast("int"), (F.col("pair") % len(units)).cast("int")
-    after = F.struct((2 * left).alias("side"), right.alias("unit"))
-    before = F.struct((2 * right + 1).alias("side"), left.alias("unit"))
-    sides = pairs.select(F.inline(F.array(after, before)), "count")
-    return sides.groupBy("side").agg(F.collect_list(F.struct("unit", "count")).alias("neighbours"))
-
-
-def _cluster(neighbours: DataFrame, classes: np.ndarray, class_count: int, sweeps: int) -> tuple[np.ndarray, ...]:
-    """The best classes found, and their transition counts. Each sweep is judged on counts taken after it."""
-    contexts = _contexts(neighbours, classes, class_count)
-    transitions = exchange.transition_counts(contexts, classes)
-    for _ in range(sweeps):
-        moved = exchange.exchange(contexts, classes)
-        contexts = _contexts(neighbours, moved, class_count)
-        recounted = exchange.transition_counts(contexts, moved)
-        gain = exchange.log_likelihood(recounted) - exchange.log_likelihood(transitions)
-        if gain > 0:
-            classes, transitions = moved, recounted
-        if gain <= _MIN_GAIN * transitions.sum():
-            break
-    return classes, transitions
+def _class_sizes_and_endings(words: DataFrame, classes: int, endings: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's number of distinct words, and the class with most words of each ending. Ties go to larger ones."""
+    sizes = np.zeros((endings, classes), np.int64)
+    for ending, assigned, size in words.groupBy("ending", "class").count().collect():
+        sizes[ending, assigned] = size
+    by_size = 1 + np.argsort(-sizes.sum(axis=0)[1:], kind="stable")
+    return sizes.sum(axis=0), by_size[sizes[:, by_size].argmax(axis=1)]
 
 
-def _contexts(neighbours: DataFrame, classes: np.ndarray, class_count: int) -> np.ndarray:
-    def by_class(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        row, unit, count = ragged.flat_fields(chunk["neighbours"], "unit", "count")
-        sums = np.bincount(row * class_count + classes[unit], count, len(chunk) * class_count)
-        return chunk.select(["side"]).append_column("sums", ragged.list_array(np.full(len(chunk), class_count), sums))
+def _coded_texts(
+    texts: DataFrame, words: DataFrame, shared: pa.ChunkedArray, endings: int, store: frames.Store
+) -> DataFrame:
+    """Replace each `text` by the `codes` of its words: the shared words are numbered first, and then the endings.
 
-    found = frames.map_chunks(neighbours, by_class, "side int, sums array<double>", sized_by="neighbours").toArrow()
-    contexts = np.zeros((2 * len(classes), class_count))
-    contexts[found["side"].to_numpy()] = pc.list_flatten(found["sums"]).to_numpy().reshape(-1, class_count)
-    return contexts.reshape(len(classes), 2 * class_count)
+    `found` has the rows of `words` for those that are not shared, each with its position `pos` among them.
+    """
+    kept = [field.simpleString() for field in texts.drop("text").schema]
+    schema = f"struct<{', '.join([*kept, 'codes: binary', 'others: array<string>'])}>"
+    coded = frames.map_chunks(texts, partial(_code_chunk, shared.combine_chunks(), endings), schema, limit=_CHUNK_BYTES)
+    coded = store(coded.withColumn("row", F.monotonically_increasing_id()))
+    others = coded.select("row", F.posexplode("others").alias("pos", "word")).join(words, "word")
+    found = others.groupBy("row").agg(F.collect_list(F.struct("pos", *words.drop("word").columns)).alias("found"))
+    return coded.drop("others").join(store(found), "row", "left").drop("row")
 
 
 def _ending_of(words: pa.StringArray, endings: int) -> np.ndarray:
@@ -231,29 +210,50 @@ def _count_words(endings: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"word": distinct, "ending": _ending_of(distinct, endings), "count": np.bincount(codes)})
 
 
-def _count_pairs(units: Units, chunk: pa.RecordBatch) -> pa.RecordBatch:
-    distinct, codes, counts = _tokenized(chunk["text"])
-    sequence = _between_boundaries(units.of(distinct).astype(np.int64)[codes], counts)
-    pairs, occurrences = np.unique(sequence[:-1] * len(units) + sequence[1:], return_counts=True)
-    return pa.record_batch({"pair": pairs, "count": occurrences})
+def _code_chunk(shared: pa.StringArray, endings: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
+    distinct, words, counts = _tokenized(chunk["text"])
+    code_of = pc.index_in(distinct, shared).fill_null(-1).to_numpy().astype(_CODE)
+    unshared = np.flatnonzero(code_of < 0)
+    code_of[unshared] = len(shared) + _ending_of(distinct.take(unshared), endings)
+    codes = code_of[words]
+    others, offsets = np.flatnonzero(codes >= len(shared)), ragged.offsets_of(counts)
+    packed = Texts(codes.view(np.uint8), _CODE.itemsize * offsets).to_arrow()
+    listed = ragged.list_array(np.diff(np.searchsorted(others, offsets)), distinct.take(words[others]))
+    return chunk.append_column("codes", packed).append_column("others", listed).drop_columns("text")
+
+
+def _decoded(by_code: dict[str, np.ndarray], shared_words: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Each coded text's number of words, and then each field of all words: as it was `found`, or else by the code."""
+    packed = Texts.of(chunk["codes"])
+    codes, offsets = packed.data.view(_CODE), packed.offsets // _CODE.itemsize
+    others = np.flatnonzero(codes >= shared_words)
+    row, position, *found = ragged.flat_fields(chunk["found"], "pos", *by_code)
+    places = others[np.searchsorted(others, offsets)[row] + position]
+    fields = [values[codes] for values in by_code.values()]
+    for field, values in zip(fields, found):
+        field[places] = values
+    return np.diff(offsets), *fields
+
+
+def _count_pairs(
+    blocks: Blocks, by_code: dict[str, np.ndarray], shared_words: int, chunk: pa.RecordBatch
+) -> pa.RecordBatch:
+    counts, ranks = _decoded(by_code, shared_words, chunk)
+    return count_pairs(blocks, _between_boundaries(ranks, counts))
 
 
 def _score_chunk(
-    units: Units, classes: np.ndarray, steps: np.ndarray, shared: pa.Table, smoothing: float, chunk: pa.RecordBatch
+    by_code: dict[str, np.ndarray], shared_words: int, steps: np.ndarray, smoothing: float, chunk: pa.RecordBatch
 ) -> pa.RecordBatch:
-    distinct, codes, counts = _tokenized(chunk["text"])
-    seen = shared["count"].take(pc.index_in(distinct, shared["word"])).fill_null(0).to_numpy()
-    sequence, owner = _between_boundaries(classes[units.of(distinct)][codes], counts), ragged.owners(counts)
+    counts, seen, classes = _decoded(by_code, shared_words, chunk)
+    sequence, owner = _between_boundaries(classes, counts), ragged.owners(counts)
     stepped = np.add.reduceat(steps[sequence[:-1], sequence[1:]], ragged.offsets_of(counts + 1)[:-1])
-    others = np.flatnonzero((seen == 0)[codes])
-    other_counts = np.bincount(owner[others], minlength=len(chunk))
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
             "n_tokens": counts + 1,
-            "known": counts - other_counts,
-            "unigram": np.bincount(owner, np.log10(seen + 1)[codes], len(chunk)).astype(np.float64),
-            "score": stepped + np.bincount(owner, np.log10(seen + smoothing)[codes], len(chunk)),
-            "others": ragged.list_array(other_counts, distinct.take(codes[others])),
+            "known": np.bincount(owner[seen > 0], minlength=len(chunk)),
+            "unigram": np.bincount(owner, np.log10(seen + 1), len(chunk)).astype(np.float64),
+            "score": stepped + np.bincount(owner, np.log10(seen + smoothing), len(chunk)),
         }
     )

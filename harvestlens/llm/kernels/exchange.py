@@ -1,28 +1,30 @@
 """Exchange clustering for a class bigram model (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
-A unit's context is one row of counts: how often each class follows it, and then how often each precedes it.
-Unit 0 is the boundary between texts, and stays alone in class 0.
+A word's context is one row of counts: how often each class follows it, and then how often each precedes it.
+The contexts of many words are given by their `cells` that are not zero, numbered row by row, and the `counts` there.
+The boundary between texts stays alone in class 0.
 """
 
 import numpy as np
 
+from harvestlens.llm.kernels import ragged
 
-def initial_classes(counts: np.ndarray, class_count: int) -> np.ndarray:
-    """Deal the units over the classes in turn, from the most frequent down."""
-    classes = np.zeros(len(counts), np.int64)
-    classes[1 + np.argsort(-counts[1:], kind="stable")] = 1 + np.arange(len(counts) - 1) % (class_count - 1)
-    return classes
+# Words move together while they weigh less than this share of a mean class, so that they hardly affect each other.
+_STEP_SHARE = 1 / 64
+# Bounds the memory of one step.
+_STEP_CELLS = 1 << 12
 
 
-def class_contexts(contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    totals = np.zeros((contexts.shape[1] // 2, contexts.shape[1]))
-    np.add.at(totals, classes, contexts)
-    return totals
+def initial_classes(ranks: np.ndarray, class_count: int) -> np.ndarray:
+    """Deal the words over the classes in turn, from the most frequent down. Rank 0 is the boundary."""
+    return np.where(ranks > 0, 1 + (ranks - 1) % (class_count - 1), 0)
 
 
-def transition_counts(contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """How often each class, by row, is followed by each class."""
-    return np.hsplit(class_contexts(contexts, classes), 2)[0]
+def transition_counts(cells: np.ndarray, counts: np.ndarray, classes: np.ndarray, class_count: int) -> np.ndarray:
+    """How often these words of each class, by row, are followed by each class."""
+    word, column = np.divmod(cells, 2 * class_count)
+    totals = np.bincount(classes[word] * 2 * class_count + column, counts, 2 * class_count**2)
+    return totals.reshape(class_count, -1)[:, :class_count].astype(np.int64)
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -30,26 +32,48 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return float(_x_log_x(transitions).sum() - 2 * _x_log_x(transitions.sum(axis=1)).sum())
 
 
-def exchange(contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Take each unit out of its class in turn, and put it where the likelihood gains most.
+def exchange(cells: np.ndarray, counts: np.ndarray, classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Take each of some words out of its class in turn, and put it where the likelihood gains most.
 
-    Its neighbours count under the classes that they had when `contexts` were taken.
+    `transitions` cover all words. Neighbours count under the classes that they had when the contexts were taken.
     """
-    classes, totals, weights = classes.copy(), class_contexts(contexts, classes), contexts.sum(axis=1)
-    sizes = totals.sum(axis=1)
-    by_weight = 1 + np.argsort(-weights[1:], kind="stable")
-    for unit in by_weight[weights[by_weight] > 0]:
-        context, seen = contexts[unit], np.flatnonzero(contexts[unit])
-        totals[classes[unit]] -= context
-        sizes[classes[unit]] -= weights[unit]
-        without = totals[:, seen]
-        gains = (_x_log_x(without + context[seen]) - _x_log_x(without)).sum(axis=1)
-        gains -= _x_log_x(sizes + weights[unit]) - _x_log_x(sizes)
-        classes[unit] = 1 + gains[1:].argmax()
-        totals[classes[unit]] += context
-        sizes[classes[unit]] += weights[unit]
+    classes, totals = classes.copy(), np.vstack([transitions.T, transitions]).astype(np.float64)
+    word, column = np.divmod(cells, len(totals))
+    first = np.flatnonzero(ragged.run_heads(word))
+    words, weights, offsets = word[first], np.add.reduceat(counts, first), np.append(first, len(cells))
+    owners = ragged.owners(np.diff(offsets))
+    limit = max(1, int(_STEP_SHARE * totals.sum() / len(transitions)))
+    for step in ragged.portions(np.maximum(weights * _STEP_CELLS, np.diff(offsets) * limit), limit * _STEP_CELLS):
+        held = slice(offsets[step.start], offsets[step.stop])
+        owner, seen, count, before = owners[held] - step.start, column[held], counts[held], classes[words[step]]
+        gains = _gains(totals, owner, seen, count, before)
+        alone = np.arange(len(before))
+        gains -= _gains(totals.sum(axis=0, keepdims=True), alone, np.zeros_like(alone), weights[step], before)
+        after = np.where(before > 0, 1 + gains[:, 1:].argmax(axis=1), 0)
+        for sign, assigned in ((-1, before), (1, after)):
+            moved = np.bincount(seen * len(transitions) + assigned[owner], count, totals.size)
+            totals += sign * moved.reshape(totals.shape)
+        classes[words[step]] = after
     return classes
 
 
+def _gains(totals: np.ndarray, word: np.ndarray, row: np.ndarray, count: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """For each word and class, how much x log x over `totals` grows if the word joins it after leaving its own."""
+    # Most counts are small, so that many words share their logarithms.
+    kinds, kind = np.unique(count * len(totals) + row, return_inverse=True)
+    added, rows = np.divmod(kinds, len(totals))
+    joined = totals[rows] + added[:, None].astype(np.float64)
+    joined *= np.log(joined)
+    joined -= _x_log_x(totals)[rows]
+    lengths, gains = np.bincount(word), np.empty((len(classes), totals.shape[1]))
+    starts = ragged.offsets_of(lengths)
+    for length in np.flatnonzero(np.bincount(lengths)):
+        alike = np.flatnonzero(lengths == length)
+        gains[alike] = joined.take(kind[starts[alike] + np.arange(length)[:, None]], axis=0).sum(axis=0)
+    own = totals[row, classes[word]]
+    gains[np.arange(len(classes)), classes] = np.bincount(word, _x_log_x(own) - _x_log_x(own - count))
+    return gains
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -4,10 +4,11 @@ import zlib
 from collections import Counter
 from itertools import pairwise
 
-import pyarrow as pa
+import numpy as np
 import pytest
 
 from harvestlens.llm.class_lm import score_texts, train_class_model
+from harvestlens.llm.kernels import exchange, tallies
 from harvestlens.llm.queries import class_model_scores
 from tests.llm.brute_force import lowered, words_of
 from tests.llm.corpus import documents, odd_rows, prose, table_rows
@@ -35,7 +36,7 @@ def class_scores(model, training, texts, smoothing):
     counts = Counter(token for text in training for token in tokens_of(text))
     steps = Counter(step for text in training for step in pairwise(map(class_of.get, [END, *tokens_of(text)])))
     sizes = Counter(map(class_of.get, counts.elements()))
-    slots = Counter([*(class_of[word] for word in counts if word), *model.classes[: 1 + model.units.endings]])
+    slots = Counter([*(class_of[word] for word in counts if word), 0, *model.ending_classes])
 
     def probability(before, token):
         a, b = class_of[before], class_of[token]
@@ -56,6 +57,69 @@ def test_exchange_clustering_finds_the_parts_of_speech(grammar_model):
     assert sorted(list(set(grammar_model.class_of(part))) for part in GRAMMAR) == [[1], [2], [3], [4]]
 
 
+def test_thousands_of_rare_words_that_end_alike_are_placed_by_their_own_neighbours(spark):
+    nouns, verbs = ([f"{number}{stem}ing" for number in range(3000)] for stem in ("noun", "verb"))
+    texts = [*(f"the {noun} grows" for noun in nouns), *(f"is {verb} teff" for verb in verbs)]
+    model = train_class_model(documents(spark, list(enumerate(texts))))
+    assert not set(model.class_of(nouns)) & set(model.class_of(verbs))
+
+
+def test_blocks_move_their_words_on_the_counts_of_all_texts(spark):
+    texts = [prose(seed, 60, vocabulary=40) for seed in range(50)]
+    counts = Counter(word for text in texts for word in tokens_of(text)[:-1])
+    words = sorted(counts, key=lambda word: (-counts[word], word))
+    rank = {word: number for number, word in enumerate([END, *words])}
+    left, right = np.array([pair for text in texts for pair in pairwise(map(rank.get, [END, *tokens_of(text)]))]).T
+
+    def recount(classes):
+        contexts, transitions = np.zeros((len(rank), 12), np.int64), np.zeros((6, 6), np.int64)
+        np.add.at(contexts, (left, classes[right]), 1)
+        np.add.at(contexts, (right, 6 + classes[left]), 1)
+        np.add.at(transitions, (classes[left], classes[right]), 1)
+        return contexts, transitions
+
+    classes = exchange.initial_classes(np.arange(len(rank)), 6)
+    for _ in range(2):
+        contexts, transitions = recount(classes)
+        for block in (slice(first, None, 4) for first in range(4)):
+            cells = np.flatnonzero(contexts[block])
+            classes[block] = exchange.exchange(cells, contexts[block].ravel()[cells], classes[block], transitions)
+    docs, block_words = documents(spark, list(enumerate(texts))), math.ceil(len(rank) / 4)
+    for shared_words in (0, 30):
+        model = train_class_model(docs, classes=6, sweeps=2, shared_words=shared_words, block_words=block_words)
+        assert model.class_of(words).tolist() == classes[1:].tolist()
+        assert model.transitions.tolist() == recount(classes)[1].tolist()
+
+
+def test_a_word_moves_to_the_class_with_the_highest_likelihood():
+    pairs, classes = np.zeros((30, 30), np.int64), exchange.initial_classes(np.arange(30), 6)
+    sequence = np.random.default_rng(0).integers(0, 30, 400)
+    np.add.at(pairs, (sequence, np.roll(sequence, -1)), 1)
+    members = np.eye(6, dtype=np.int64)
+    contexts = np.hstack([pairs @ members[classes], pairs.T @ members[classes]])
+
+    def likelihood(word, target):
+        totals = members[np.where(np.arange(30) == word, target, classes)].T @ contexts
+        return sum(count * math.log(count / row.sum()) for row in totals for count in row if count)
+
+    for word in range(1, 30):
+        cells = np.flatnonzero(contexts[word])
+        moved = exchange.exchange(cells, contexts[word, cells], classes[[word]], members[classes].T @ contexts[:, :6])
+        assert likelihood(word, moved[0]) == pytest.approx(max(likelihood(word, target) for target in range(1, 6)))
+
+
+@pytest.mark.parametrize("power", [1, 11])
+def test_tallies_lose_no_count_when_packed_and_summed_in_parts(power):
+    draw = np.random.default_rng(0)
+    parts = [(draw.integers(0, 50, 40) ** power, draw.integers(1, 2**40, 40)) for _ in range(7)]
+    sums = [tallies.from_row(tallies.to_row(*tally)) for tally in tallies.partial_sums(parts, 100)]
+
+    def total(counted):
+        return sum((Counter({key: count}) for part in counted for key, count in zip(*part)), Counter())
+
+    assert len(sums) == 3 and total(sums) == total(parts)
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_baseline(spark, grammar_model):
     docs = documents(spark, [(0, "The goat sees teff"), (1, "teff sees goat the")])
     right, wrong = sorted(score_texts(docs, grammar_model).collect())
@@ -65,7 +129,7 @@ def test_word_order_matters_to_the_model_but_not_to_the_baseline(spark, grammar_
 
 def test_next_token_probabilities_add_up_to_one(grammar_model):
     counts, guesses = dict(grammar_model.vocabulary.collect()), [f"unseen{number}" for number in range(100)]
-    unseen = dict(zip(grammar_model.units.of(pa.array(guesses)), guesses)).values()
+    unseen = dict(zip(grammar_model.ending_of(guesses), guesses)).values()
     words = [*counts, *unseen]
     for steps in 10 ** grammar_model.step_scores(0.5):
         emitted = steps[grammar_model.class_of(words)] * [counts.get(word, 0) + 0.5 for word in words]
@@ -76,7 +140,7 @@ def test_scores_equal_a_recount_however_many_words_are_shared(spark):
     training = [*enumerate(prose(seed, 80, vocabulary=60) for seed in range(40)), *odd_rows()]
     rows = [*training, (500, "never seen bo1 never"), (501, prose("new", 50))]
     learned, texts = [text for _, text in training], [text for _, text in rows]
-    model = train_class_model(documents(spark, training), classes=8, frequent_words=50, endings=16, sweeps=2)
+    model = train_class_model(documents(spark, training), classes=8, shared_words=50, endings=16, sweeps=2)
     wanted = zip(rows, unigram_scores(learned, texts), class_scores(model, learned, texts, 0.3))
     wanted = sorted((str(row[0]), *unigram, score) for row, unigram, score in wanted)
     for shared_words in (0, 20, 10**6):
