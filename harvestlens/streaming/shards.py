@@ -7,11 +7,11 @@ from harvestlens.workspace import materialize_table
 
 
 class RegionShards:
-    """Rows partitioned on disk by a hash of their region. No region should outgrow a shard."""
+    """Rows sorted within each file by a hash of their region, so that Parquet skips the pages of other shards."""
 
     def __init__(self, rows: DataFrame, shards: int):
         self._shard = F.expr(f"pmod(hash(region_name), {shards}) AS shard")
-        self._table = materialize_table(rows.repartition(shards, "region_name").select("*", self._shard), ["shard"])
+        self._table = materialize_table(rows.select("*", self._shard).sortWithinPartitions("shard"))
 
     def covering(self, asked: DataFrame) -> DataFrame:
         """All rows of the regions in `asked`, and of those that share a shard with them."""
