@@ -22,7 +22,7 @@ def publish_extended_features(panel: DataFrame, output_dir: str, row_id: Sequenc
     labeled, codes = build_extended_features(panel, row_id)
     concurrently(
         panel.sparkSession,
-        lambda: write_csv(labeled, f"{output_dir}/labeled"),
+        lambda: write_csv(labeled, f"{output_dir}/labeled", compress=True),
         lambda: write_csv(codes.to_table(), f"{output_dir}/reports/name_codes"),
         lambda: write_csv(label_distribution(labeled).drop("stage"), f"{output_dir}/reports/label_counts"),
         lambda: write_table(unkeyed_rows(panel), f"{output_dir}/quarantine/rows"),
