@@ -45,7 +45,7 @@ def publish_history(panel: DataFrame, output_dir: str, keep_zero_rows: bool = Fa
 
     def publish() -> DataFrame:
         history = build_history(panel, keep_zero_rows).rows
-        write_csv(history, f"{output_dir}/history")
+        write_csv(history, f"{output_dir}/history", compress=True)
         return history
 
     published, _ = concurrently(

@@ -18,3 +18,7 @@ def assert_whole_in_half_the_space(rows, folder):
 def test_the_extended_features_are_compressed(harvests, tmp_path):
     labeled = feature_jobs.publish_extended_features(harvests, str(tmp_path))
     assert_whole_in_half_the_space(labeled, tmp_path / "labeled")
+
+
+def test_the_history_with_drought_years_is_compressed(harvests, tmp_path):
+    assert_whole_in_half_the_space(feature_jobs.publish_drought_history(harvests, str(tmp_path)), tmp_path / "history")
