@@ -13,6 +13,7 @@ from harvestlens.operators.lookups import Lookup
 from harvestlens.operators.ordering import first_per_key
 from harvestlens.operators.regional_panel import RegionalPanel
 from harvestlens.schema import PANEL, PANEL_KEY, REVISIONS, require_layout
+from harvestlens.workspace import materialize_table
 
 
 def original_versions(panel: DataFrame) -> DataFrame:
@@ -69,9 +70,9 @@ def label_changes(panel: DataFrame, revisions: DataFrame) -> DataFrame:
             f"{new_yield} AS new_yield",
         )
 
-    both = RegionalPanel.of(
-        counted(before, "yield_kgha", "IF(was_revised, NULL, yield_kgha)").union(counted(newest, "NULL", "yield_kgha"))
-    )
+    originals = counted(before, "yield_kgha", "IF(was_revised, NULL, yield_kgha)")
+    # Sizing the regions and each baseline of the oversized ones read these rows, and would each repeat the join.
+    both = RegionalPanel.of(materialize_table(originals.union(counted(newest, "NULL", "yield_kgha"))))
     for side in ("old", "new"):
         label = F.when(F.isnotnull(f"{side}_yield"), risk_label("yield_anomaly"))
         both = features.with_anomaly(both, column=f"{side}_yield").with_columns(**{f"{side}_label": label})
