@@ -22,3 +22,7 @@ def test_the_extended_features_are_compressed(harvests, tmp_path):
 
 def test_the_history_with_drought_years_is_compressed(harvests, tmp_path):
     assert_whole_in_half_the_space(feature_jobs.publish_drought_history(harvests, str(tmp_path)), tmp_path / "history")
+
+
+def test_the_history_is_compressed(harvests, tmp_path):
+    assert_whole_in_half_the_space(feature_jobs.publish_history(harvests, str(tmp_path)), tmp_path / "history")
