@@ -1,8 +1,11 @@
 """The labeled tables are the largest files that the jobs write."""
 
 import gzip
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 from harvestlens.plans import feature_jobs
+from harvestlens.plans.feature_sets import build_history
 from harvestlens.sources.csv_files import read_csv
 from tests.comparing import assert_same_rows
 
@@ -26,3 +29,20 @@ def test_the_history_with_drought_years_is_compressed(harvests, tmp_path):
 
 def test_the_history_is_compressed(harvests, tmp_path):
     assert_whole_in_half_the_space(feature_jobs.publish_history(harvests, str(tmp_path)), tmp_path / "history")
+
+
+def test_the_table_behind_the_history_is_much_smaller_than_the_history(spark, tmp_path):
+    panel = spark.range(40_000).selectExpr(
+        "id AS record_id",
+        "concat('region ', id DIV 200) AS region_name",
+        "concat('crop ', id DIV 25 % 8) AS crop_type",
+        "int(1996 + id % 25) AS crop_year",
+        "(1 + pmod(xxhash64(id, 1), 500000)) / 100 AS area_ha",
+        "double(1 + pmod(xxhash64(id, 2), 9000000)) AS production_kg",
+        "(1 + pmod(xxhash64(id, 3), 300000)) / 100 AS yield_kgha",
+    )
+    history = build_history(panel).rows
+    history.write.parquet(str(tmp_path / "whole"), compression="zstd")
+    whole = sum(file.stat().st_size for file in (tmp_path / "whole").glob("part-*"))
+    stored = sum(Path(unquote(urlparse(file).path)).stat().st_size for file in history.inputFiles())
+    assert 0 < stored < 0.7 * whole
