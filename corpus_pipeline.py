@@ -1,40 +1,46 @@
 """From raw documents to token ids: identify languages, deduplicate, decontaminate, redact secrets and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, works on all that its predecessor kept, and gives an empty result for an
-empty table. All but the last return the columns that they were given.
+empty table. All but the last return the columns that they were given. A stage that is called alone leaves the
+session with small Arrow batches, since its result is computed later; `run` puts that setting back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.llm import decontamination, language_id, near_dedup, piece_coding, secret_scan
-from harvestlens.llm.frames import stored
+from harvestlens.llm.frames import limit_batches, limited_batches, stored
 from harvestlens.llm.queries import read_benchmark, read_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop the texts that are in none, or null, or without a letter."""
+    limit_batches(spark)
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group with five-word shingles that are 80% alike, and a repeated row once."""
+    limit_batches(spark)
     return near_dedup.drop_near_duplicates(docs, near_dedup.Similarity(shingle_words=5, threshold=0.8))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that repeat ten words in a row of a benchmark item. Null and empty ones stay."""
+    limit_batches(spark)
     return decontamination.drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder for each secret, and keep every row. `n_chars` becomes the new length, null for a null text."""
+    limit_batches(spark)
     redacted = secret_scan.redact_secrets(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its SentencePiece ids, checked by decoding them. A null or empty text has none."""
+    limit_batches(spark)
     return piece_coding.encode_texts(docs, piece_coding.load_piece_model())
 
 
@@ -50,6 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each reads its predecessor's result as Parquet from the shared folder."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    with limited_batches(spark):
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir))
     return docs

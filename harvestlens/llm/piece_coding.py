@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from harvestlens.llm.frames import chunked_udf, text_or_empty
 from harvestlens.llm.kernels import ragged
-from harvestlens.llm.kernels.batches import chunks
+from harvestlens.llm.kernels.batches import chunks, releasing
 from harvestlens.llm.kernels.piece_model import PieceModel
 from harvestlens.llm.kernels.piece_transducer import PieceDecoder, PieceEncoder, PieceTransducer
 
@@ -61,7 +61,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     schema = "doc_id long, piece_ids array<int>, n_pieces long, n_byte_pieces long, round_trip boolean"
-    return texts.mapInArrow(encode, schema)
+    return texts.mapInArrow(lambda batches: releasing(encode(batches)), schema)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
